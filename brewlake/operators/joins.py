@@ -1,0 +1,20 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold to be broadcast.  Above this the join shuffles both
+# sides; adaptive execution may still pick a broadcast from runtime sizes.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check stops counting after ``max_rows + 1`` rows, so it is cheap for a
+    large side as well as a small one.  Pass an already materialised side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
