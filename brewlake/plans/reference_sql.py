@@ -31,3 +31,74 @@ GOLD_ALL_ROWS_SQL = f"""
 SELECT brewery_type, country, region, count(id) AS brewery_count
 FROM ({SILVER_ALL_ROWS_SQL}) GROUP BY ALL
 """
+
+PAGING_BASE_SQL = sql_text("paging_base")
+
+PAGE_FEED_REPORT_SQL = PAGING_BASE_SQL + "SELECT * FROM feed_report"
+
+EFFECTIVE_PAGES_SQL = PAGING_BASE_SQL + """
+SELECT run_date, feed, page, fetch_id, attempt, status, fetched_at, elapsed_ms, body FROM fin
+"""
+
+BRONZE_INGEST_SQL = PAGING_BASE_SQL + "SELECT * EXCLUDE (element) FROM records"
+
+INGEST_GATE_REPORT_SQL = PAGING_BASE_SQL + """
+SELECT run_date, total_rows, distinct_ids, null_ids,
+  CASE WHEN total_rows > distinct_ids THEN 'non_unique' WHEN null_ids > 0 THEN 'has_null' ELSE 'ok' END AS verdict
+FROM (SELECT run_date, count(*)::BIGINT AS total_rows,
+        (count(DISTINCT id) + CASE WHEN count(*) FILTER (WHERE id IS NULL) > 0 THEN 1 ELSE 0 END)::BIGINT AS distinct_ids,
+        count(*) FILTER (WHERE id IS NULL)::BIGINT AS null_ids
+      FROM records GROUP BY run_date)
+"""
+
+PAGE_RETRY_STATS_SQL = PAGING_BASE_SQL + """
+SELECT run_date, feed, count(*)::BIGINT AS requests,
+  count(*) FILTER (WHERE status <> 200)::BIGINT AS failed_requests,
+  (SELECT count(*) FROM (SELECT page FROM req r2 WHERE r2.run_date = r.run_date AND r2.feed = r.feed
+                         GROUP BY page HAVING count(*) > 1))::BIGINT AS retried_pages,
+  sum(elapsed_ms)::BIGINT AS total_elapsed_ms,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM req r GROUP BY run_date, feed
+"""
+
+BAD_RESPONSES_SQL = PAGING_BASE_SQL + """
+SELECT o.fetch_id, o.run_date, o.feed, o.page, o.attempt, o.status,
+  CASE WHEN o.status <> 200 THEN 'http_status' ELSE 'bad_json' END AS reason,
+  EXISTS (SELECT 1 FROM outcome b WHERE b.run_date = o.run_date AND b.feed = o.feed
+          AND b.page = o.page AND b.attempt > o.attempt AND b.status = 200
+          AND b.elements IS NOT NULL) AS superseded,
+  coalesce(o.page > (SELECT s.stop_page FROM stop s WHERE s.run_date = o.run_date AND s.feed = o.feed), FALSE) AS past_end
+FROM outcome o
+WHERE o.status <> 200 OR o.elements IS NULL
+"""
+
+IGNORED_PAGES_REPORT_SQL = PAGING_BASE_SQL + """
+SELECT x.run_date, x.feed, count(DISTINCT x.page)::BIGINT AS ignored_pages,
+  coalesce(sum(x.elements) FILTER (WHERE x.status = 200 AND x.elements IS NOT NULL), 0)::BIGINT AS ignored_records,
+  count(*) FILTER (WHERE x.status <> 200)::BIGINT AS ignored_errors
+FROM fin x JOIN stop s USING (run_date, feed)
+WHERE x.page > s.stop_page
+GROUP BY ALL
+"""
+
+LATE_PAGE_ARRIVALS_SQL = PAGING_BASE_SQL + """
+SELECT run_date, feed, page, fetched_at, status,
+  floor((epoch(fetched_at) - epoch(run_date::TIMESTAMP)) / 3600)::BIGINT AS delay_hours
+FROM fin WHERE CAST(timezone('UTC', fetched_at) AS DATE) > run_date
+"""
+
+BODY_KEY_DRIFT_SQL = PAGING_BASE_SQL + """
+, declared AS (
+  SELECT unnest(['id', 'name', 'brewery_type', 'address_1', 'address_2', 'address_3', 'city',
+                 'state_province', 'postal_code', 'country', 'longitude', 'latitude', 'phone',
+                 'website_url', 'state', 'street']) AS key
+),
+rec AS (SELECT row_number() OVER () AS rid, run_date, json_keys(element) AS ks FROM records)
+SELECT run_date, key, kind, count(*)::BIGINT AS records FROM (
+  SELECT r.run_date, d.key, 'missing' AS kind FROM rec r CROSS JOIN declared d
+  WHERE NOT list_contains(r.ks, d.key)
+  UNION ALL
+  SELECT run_date, k AS key, 'undeclared' AS kind FROM (SELECT run_date, unnest(ks) AS k FROM rec)
+  WHERE k NOT IN (SELECT key FROM declared)
+) GROUP BY ALL
+"""
