@@ -103,10 +103,14 @@ def ignored_pages_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_page_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages whose final response arrived after the day of their run date."""
+    """Pages whose final response arrived after the day of their run date.
+
+    Dates and hours are taken from epoch seconds, so the result is in UTC
+    whatever the session time zone.
+    """
     finals = final_outcomes(request_outcomes(tables.pages(spark, folder)))
-    late = finals.where(F.to_date("fetched_at") > F.col("run_date"))
-    seconds = F.unix_seconds("fetched_at") - F.unix_seconds(F.to_timestamp("run_date"))
+    seconds = F.unix_seconds("fetched_at") - F.unix_date("run_date").cast("long") * 86400
+    late = finals.where(seconds >= 86400)
     return late.select(*PAGE, "fetched_at", "status",
                        F.floor(seconds / 3600).cast("long").alias("delay_hours"))
 

@@ -480,3 +480,26 @@ FROM bronze_breweries WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, updated_at DESC NULLS LAST,
                                                   phone DESC NULLS LAST) = 1
 """
+
+_PAGES_SILVER = """
+, gate AS (
+  SELECT run_date FROM records GROUP BY run_date
+  HAVING count(*) = count(DISTINCT id) AND count(*) FILTER (WHERE id IS NULL) = 0
+),
+psilver AS (
+  SELECT run_date, id, brewery_type, nullif(country, '') AS country,
+         nullif(coalesce(state_province, state), '') AS region
+  FROM (SELECT DISTINCT * EXCLUDE (element) FROM records WHERE run_date IN (SELECT run_date FROM gate))
+  WHERE address_2 IS NOT NULL
+)
+"""
+
+GOLD_FROM_PAGES_ALL_DATES_SQL = PAGING_BASE_SQL + _PAGES_SILVER + """
+SELECT run_date, brewery_type, country, region, count(id)::BIGINT AS brewery_count
+FROM psilver GROUP BY ALL
+"""
+
+DAILY_REFRESH_SQL = PAGING_BASE_SQL + _PAGES_SILVER + """
+SELECT brewery_type, country, region, count(id)::BIGINT AS brewery_count
+FROM psilver WHERE run_date = (SELECT min(run_date) FROM brewery_pages) GROUP BY ALL
+"""
