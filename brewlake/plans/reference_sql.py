@@ -503,3 +503,23 @@ DAILY_REFRESH_SQL = PAGING_BASE_SQL + _PAGES_SILVER + """
 SELECT brewery_type, country, region, count(id)::BIGINT AS brewery_count
 FROM psilver WHERE run_date = (SELECT min(run_date) FROM brewery_pages) GROUP BY ALL
 """
+
+STREAM_GOLD_COUNTS_SQL = PAGING_BASE_SQL + """
+SELECT run_date, brewery_type, country, coalesce(state_province, state) AS region,
+  count(DISTINCT id)::BIGINT AS brewery_count
+FROM records WHERE id IS NOT NULL AND address_2 IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_CURRENT_DIRECTORY_KEYS_SQL = PAGING_BASE_SQL + """
+SELECT id, run_date AS last_run_date, count(*)::BIGINT AS records
+FROM records WHERE id IS NOT NULL
+GROUP BY id, run_date
+QUALIFY run_date = max(run_date) OVER (PARTITION BY id)
+"""
+
+STREAM_PAGE_HEALTH_SQL = """
+SELECT run_date, feed, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
+  count(*)::BIGINT AS requests, count(*) FILTER (WHERE status <> 200)::BIGINT AS failures,
+  sum(elapsed_ms)::BIGINT AS elapsed_ms_total
+FROM (SELECT DISTINCT * FROM brewery_pages) GROUP BY ALL
+"""

@@ -45,3 +45,12 @@ def earliest_date(df: DataFrame, column: str = "run_date") -> dt.date | None:
 def on_date(df: DataFrame, day, column: str = "snapshot_date") -> DataFrame:
     """Rows of one date, without the date column; the filter reaches the scan."""
     return df.where(F.col(column) == F.lit(day)).drop(column)
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob that matches exactly ``<folder>/<name>.parquet``.
+
+    A file stream reads folders or globs, not single files; the bracket
+    keeps the dot literal.
+    """
+    return f"{folder.rstrip('/')}/{name}[.]parquet"
