@@ -523,3 +523,32 @@ SELECT run_date, feed, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start,
   sum(elapsed_ms)::BIGINT AS elapsed_ms_total
 FROM (SELECT DISTINCT * FROM brewery_pages) GROUP BY ALL
 """
+
+# Components by recursive propagation of the least id over shared keys.
+DUPLICATE_BREWERY_CLUSTERS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT * FROM bronze_breweries
+  WHERE snapshot_date = (SELECT max(snapshot_date) FROM bronze_breweries) AND id IS NOT NULL
+),
+keys AS (
+  SELECT DISTINCT id, key FROM (
+    SELECT id, CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+                    THEN 'p:' || regexp_replace(phone, '[^0-9]', '', 'g') END AS key FROM r
+    UNION ALL
+    SELECT id, 'w:' || nullif(
+      regexp_replace(regexp_replace(regexp_replace(
+        trim(translate(website_url, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')),
+        '^https?://', ''), '^www\\.', ''), '/+$', ''), '') FROM r
+  ) WHERE key IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.id AS src, b.id AS dst FROM keys a JOIN keys b USING (key)
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON l.src = r.dst
+),
+comp AS (SELECT src AS id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src)
+SELECT id, cluster_id, cluster_size::BIGINT AS cluster_size FROM comp WHERE cluster_size >= 2
+"""
