@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from brewlake.operators.paging import PagePlan
 from brewlake.operators.quality import IdGateError, key_report
 from brewlake.plans.layers import LayerStore, build_gold, build_silver
-from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, with_date
+from brewlake.operators.aggregates import count_by_type_location
+from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
 from brewlake.sources.layers import empty, read_date, read_dates, write_dates
@@ -106,8 +107,8 @@ def passing_dates(report: DataFrame, date_col: str) -> tuple[list, list[dict]]:
     return good, bad
 
 
-def per_date(days: list, job, parallel: int = 4) -> list:
-    """Run ``job(day)`` for each date, a few Spark jobs at a time.
+def per_date(days: list, job, parallel: int = 8) -> list:
+    """Run ``job(day)`` for each date, several Spark jobs at a time.
 
     Each date is its own distributed job that replaces only that date's
     folders, so dates fail and succeed independently.
@@ -123,19 +124,23 @@ def layers_for_dates(spark: SparkSession, bronze_all: DataFrame, store: LayerSto
     """Silver (and gold) for every date of ``bronze_all`` that passes its gate.
 
     One scan computes the key report of all dates; failed dates are
-    reported and skipped, and each passing date is written on its own.
+    reported and skipped.  Each passing date's silver replaces that date's
+    folder on its own.  Gold of all passing dates is then counted from the
+    stored silver in one job, which replaces exactly those dates.
     """
     date_col = store.date_col
     good, bad = passing_dates(key_report(bronze_all, by=[date_col]), date_col)
 
     def one(day):
         rows = bronze_all.where(F.col(date_col) == F.lit(day)).drop(date_col)
-        silver = build_silver(spark, rows, store, day, require_address_2)
-        if gold:
-            build_gold(spark, silver, store, day, gate=False)
+        build_silver(spark, rows, store, day, require_address_2, gate=False, dedup=False)
         return day
 
     per_date(good, one)
+    if gold and good:
+        silver = read_dates(spark, store.silver, with_date(SILVER, date_col), date_col) \
+            .where(F.col(date_col).isin(*good))
+        write_dates(count_by_type_location(silver, by=[date_col]), store.gold, date_col)
     return good, bad
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.operators.quality import IdGateError
-from brewlake.plans.layers import LayerStore, build_gold, build_silver
+from brewlake.operators.quality import IdGateError, check_ids
+from brewlake.operators.transforms import silver_rows
+from brewlake.plans.layers import LayerStore, build_gold, build_silver, stored_view
 from brewlake.schemas import DOCUMENTED_TYPES, GOLD, GOLD_KEYS, SILVER
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
@@ -42,6 +43,24 @@ def latest_silver(spark: SparkSession, folder: str, require_address_2: bool,
         return None
 
 
+def latest_silver_rows(spark: SparkSession, folder: str,
+                       require_address_2: bool) -> DataFrame | None:
+    """The latest silver's rows without storing them, or None when the gate fails.
+
+    For reports over silver: the gate runs as for the stored build and the
+    rows equal the stored table as read back.
+    """
+    bronze, day = _latest_rows(spark, folder)
+    if day is None:
+        return None
+    rows = tables.on_date(bronze, day)
+    try:
+        check_ids(rows)
+    except IdGateError:
+        return None
+    return stored_view(silver_rows(rows, require_address_2=require_address_2, dedup=False))
+
+
 def latest_gold(spark: SparkSession, folder: str, require_address_2: bool,
                 name: str) -> DataFrame | None:
     bronze, day = _latest_rows(spark, folder)
@@ -105,7 +124,7 @@ def sql_gold_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_rows_silver(spark, folder, name):
-    return latest_silver(spark, folder, False, name)
+    return latest_silver_rows(spark, folder, False)
 
 
 def location_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +134,7 @@ def location_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
         T.StructField("rows", T.LongType()), T.StructField("share", T.DoubleType()),
         T.StructField("size_rank", T.IntegerType()),
     ])
-    silver = latest_silver(spark, folder, True, "location_partition_sizes")
+    silver = latest_silver_rows(spark, folder, True)
     if silver is None:
         return empty(spark, schema)
     sizes = silver.groupBy("country", "region").agg(F.count(F.lit(1)).alias("rows"))
@@ -132,7 +151,7 @@ def location_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Gold with subtotals per location, per country and a grand total."""
     schema = T.StructType([T.StructField("level", T.StringType())] + GOLD.fields)
-    silver = latest_silver(spark, folder, True, "gold_rollup")
+    silver = latest_silver_rows(spark, folder, True)
     if silver is None:
         return empty(spark, schema)
     # GROUPING SETS keeps null group values apart from subtotal markers:

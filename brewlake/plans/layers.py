@@ -29,17 +29,21 @@ class LayerStore:
 
 
 def build_silver(spark: SparkSession, bronze_rows: DataFrame, store: LayerStore, day,
-                 require_address_2: bool = True, gate: bool = True) -> DataFrame:
+                 require_address_2: bool = True, gate: bool = True,
+                 dedup: bool | None = None) -> DataFrame:
     """Gate, reshape and store one date of silver; return it as read back.
 
     The id gate runs before any write and raises on failure.  Once it has
     passed, ids are unique and non-null, so every row is distinct and the
     full-row deduplication would be a no-op shuffle; it is skipped.  Without
-    the gate the deduplication runs.
+    the gate the deduplication runs, unless ``dedup=False`` says the caller
+    has already gated these rows.
     """
     if gate:
         check_ids(bronze_rows)
-    rows = silver_rows(bronze_rows, require_address_2=require_address_2, dedup=not gate)
+    if dedup is None:
+        dedup = not gate
+    rows = silver_rows(bronze_rows, require_address_2=require_address_2, dedup=dedup)
     write_date(cluster_by_location(rows), store.silver, day, store.date_col,
                partition_by=LOCATION_KEYS)
     return read_silver(spark, store, day)
@@ -64,6 +68,19 @@ def read_gold(spark: SparkSession, store: LayerStore, day) -> DataFrame:
     return read_date(spark, store.gold, day, GOLD, store.date_col)
 
 
+def stored_view(silver: DataFrame) -> DataFrame:
+    """Silver rows as they read back from the location folders.
+
+    A location value of '' is stored as the default partition and reads
+    back as null; nothing else changes.  Jobs that only need the rows, not
+    the stored table, use this instead of a write and a read.
+    """
+    from brewlake.functions.values import blank_to_null
+
+    return silver.withColumn("country", blank_to_null("country")) \
+        .withColumn("region", blank_to_null("region"))
+
+
 def silver_and_gold(spark: SparkSession, bronze_rows: DataFrame, store: LayerStore, day,
                     require_address_2: bool = True) -> DataFrame:
     """Silver then gold for one date; a failed gate stops before gold."""
