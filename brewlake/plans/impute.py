@@ -22,7 +22,9 @@ from brewlake.schemas import DOCUMENTED_TYPES
 from brewlake.sources import tables
 
 DATE = "snapshot_date"
-FEATURE_BITS = 18
+# Names hold a few thousand distinct words; 2^14 buckets keep collisions rare
+# while the per-class sums naive Bayes aggregates stay small.
+FEATURE_BITS = 14
 
 
 def labelled(rows: DataFrame) -> DataFrame:
