@@ -19,7 +19,7 @@ read.  Bodies are parsed only for the chosen pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.functions.values import to_coordinate
@@ -69,30 +69,30 @@ def is_end(status="status", elements="elements"):
 def feed_stops(finals: DataFrame) -> DataFrame:
     """Per (run_date, feed): stop_page, stop_status, records and verdict.
 
-    Data pages sorted by page number match their row number exactly up to
-    the first gap or bad page, so the stop page is one past that prefix.
-    The window is per feed and sees only that feed's data pages.
+    The stop page is the least candidate page (page 1, or one past a data
+    page) that is not itself a data page.  Candidates and data pages are
+    matched by an anti-join on the page key and the least survivor is an
+    aggregate, so no step holds a whole feed in one group: a feed with a
+    third of all pages costs no more per task than any other.
     """
-    data = finals.where(is_data() & (F.col("page") >= 1))
-    rn = F.row_number().over(Window.partitionBy(*FEED).orderBy("page"))
-    prefix = (data.select(*FEED, "page", "elements", rn.alias("rn"))
-              .where(F.col("page") == F.col("rn"))
-              .groupBy(*FEED)
-              .agg(F.count(F.lit(1)).alias("good_pages"), F.sum("elements").alias("records")))
-    feeds = finals.select(*FEED).distinct()
-    stops = feeds.join(prefix, FEED, "left").select(
-        *FEED,
-        (F.coalesce(F.col("good_pages"), F.lit(0)) + 1).cast("long").alias("stop_page"),
-        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-    )
+    data = finals.where(is_data() & (F.col("page") >= 1)).select(*PAGE)
+    firsts = finals.select(*FEED).distinct().withColumn("page", F.lit(1).cast("long"))
+    after = data.select(*FEED, (F.col("page") + 1).alias("page"))
+    stops = (after.unionByName(firsts).join(data, PAGE, "left_anti")
+             .groupBy(*FEED).agg(F.min("page").alias("stop_page")))
+    below = (finals.join(broadcast_if_small(stops), FEED)
+             .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
+             .groupBy(*FEED).agg(F.sum("elements").alias("records")))
     at_stop = finals.select(*FEED, F.col("page").alias("stop_page"),
                             F.col("status").alias("stop_status"),
                             F.col("elements").alias("stop_elements"))
-    joined = stops.join(at_stop, FEED + ["stop_page"], "left")
+    joined = stops.join(below, FEED, "left").join(at_stop, FEED + ["stop_page"], "left")
     verdict = (F.when(F.col("stop_status").isNull(), "no_end")
                .when(is_end("stop_status", "stop_elements"), "ok")
                .otherwise("error"))
-    return joined.select(*FEED, "stop_page", "stop_status", "records", verdict.alias("verdict"))
+    return joined.select(*FEED, "stop_page", "stop_status",
+                         F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+                         verdict.alias("verdict"))
 
 
 def chosen_pages(finals: DataFrame, stops: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from brewlake.operators.paging import (
     FEED, PAGE, PagePlan, body_elements, distinct_requests, final_outcomes,
     request_outcomes,
 )
+from brewlake.operators.joins import broadcast_if_small
 from brewlake.schemas import RECORD_FIELDS
 from brewlake.sources import tables
 
@@ -29,7 +30,8 @@ def effective_pages(spark: SparkSession, folder: str) -> DataFrame:
     finals = final_outcomes(request_outcomes(envelopes)).select("fetch_id")
     plan_cols = ["run_date", "feed", "page", "fetch_id", "attempt", "status",
                  "fetched_at", "elapsed_ms", "body"]
-    picked = envelopes.join(finals, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    picked = envelopes.join(broadcast_if_small(finals), "fetch_id", "left_semi") \
+        .dropDuplicates(["fetch_id"])
     return picked.select(*plan_cols)
 
 

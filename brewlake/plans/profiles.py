@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions.values import is_numeric_text, postal_shape, trim_space
+from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.quality import key_report
 from brewlake.schemas import BRONZE_TEXT_COLUMNS
 from brewlake.session import fresh_dir
@@ -49,15 +50,17 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 def tag_key_rule(bronze: DataFrame) -> DataFrame:
     """Add ``reason``: 'null_id', 'repeated_id' or null for rows that keep the rule.
 
-    Null ids are tagged without grouping, so however many there are they
-    never form one group.  Non-null ids are counted over a window per
-    (date, id), which needs one shuffle and no join back.
+    Repeated ids are found by an aggregate per (date, id), whose map-side
+    step collapses even a group of copies holding a large share of the rows.
+    Only the repeated ids are joined back; they are normally few, so that
+    side is broadcast when its size allows and the rows are not shuffled.
     """
-    nulls = bronze.where(F.col("id").isNull()).withColumn("reason", F.lit("null_id"))
-    per_id = Window.partitionBy(DATE, "id")
-    keyed = bronze.where(F.col("id").isNotNull()).withColumn(
-        "reason", F.when(F.count(F.lit(1)).over(per_id) > 1, F.lit("repeated_id")))
-    return keyed.unionByName(nulls)
+    repeated = (bronze.where(F.col("id").isNotNull()).groupBy(DATE, "id")
+                .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(DATE, "id", F.lit("repeated_id").alias("_repeated")))
+    tagged = bronze.join(broadcast_if_small(repeated), [DATE, "id"], "left")
+    reason = F.when(F.col("id").isNull(), "null_id").otherwise(F.col("_repeated"))
+    return tagged.withColumn("reason", reason).drop("_repeated").select(*bronze.columns, "reason")
 
 
 def bronze_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:

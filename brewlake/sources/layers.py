@@ -70,16 +70,11 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def dates_of(df: DataFrame, column: str) -> list:
-    """The distinct dates of ``column``, one small value per date."""
-    return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
-
-
 def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
 __all__ = [
     "date_folder", "write_date", "write_dates", "read_date", "read_dates",
-    "empty", "dates_of", "as_date",
+    "empty", "as_date",
 ]
