@@ -49,9 +49,13 @@ def single_content_days(df: DataFrame, columns: list[str], date_col: str = DATE)
     return per_id.where(F.col("n") == 1).drop("n")
 
 
-def paired_single_contents(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:
-    """(date, previous_date, id, now, before) for ids with one content on both days."""
-    pairs = date_pairs(df, date_col).persist()
+def paired_single_contents(df: DataFrame, columns: list[str], date_col: str = DATE,
+                           pairs: DataFrame | None = None) -> DataFrame:
+    """(date, previous_date, id, now, before) for ids with one content on both days.
+
+    ``pairs`` gives each date's predecessor; by default the dates of ``df``.
+    """
+    pairs = (pairs if pairs is not None else date_pairs(df, date_col)).persist()
     single = single_content_days(df, columns, date_col)
     now = single.withColumnRenamed("c", "now")
     before = with_next(single.withColumnRenamed("c", "before"), pairs, date_col)

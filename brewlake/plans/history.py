@@ -110,8 +110,9 @@ def brewery_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     run would: matching versions are extended, changed ones closed by a new
     version.
     """
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    last = tables.latest_date(bronze)
+    table = tables.bronze(spark, folder)
+    last = tables.latest_date(table)
+    bronze = table.where(F.col("id").isNotNull())
     if last is None:
         return empty(spark, HISTORY)
     root = fresh_dir(spark, "brewery_history_versions")
@@ -155,8 +156,9 @@ def current_directory_upsert(spark: SparkSession, folder: str) -> DataFrame:
     Dates before the latest are folded in one pass into the stored table;
     the latest snapshot is then merged into it.
     """
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    last = tables.latest_date(bronze)
+    table = tables.bronze(spark, folder)
+    last = tables.latest_date(table)
+    bronze = table.where(F.col("id").isNotNull())
     schema = ("id string, first_seen date, last_seen date, is_deleted boolean, "
               + ", ".join(f"{c} string" for c in CURRENT_COLUMNS))
     if last is None:
@@ -172,8 +174,10 @@ def current_directory_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def brewery_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     """First and last appearance of each brewery, days present and gaps."""
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    dates = bronze.select(DATE).distinct()
+    table = tables.bronze(spark, folder)
+    bronze = table.where(F.col("id").isNotNull())
+    # Gaps count the present dates of the whole table, whatever their ids.
+    dates = table.select(DATE).distinct()
     index = dates.select(DATE, F.row_number().over(Window.orderBy(DATE)).alias("ix"))
     seen = bronze.select("id", DATE).distinct().join(broadcast_if_small(index), DATE)
     out = seen.groupBy("id").agg(
@@ -187,8 +191,9 @@ def brewery_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Openings and closures per country between consecutive snapshots."""
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    pairs = date_pairs(bronze).persist()
+    table = tables.bronze(spark, folder)
+    bronze = table.where(F.col("id").isNotNull())
+    pairs = date_pairs(table).persist()
     seen = bronze.select(DATE, "id", "country").distinct()
     now = seen.withColumn("side", F.lit(1))
     before = with_next(seen, pairs).withColumn("side", F.lit(2))
@@ -210,8 +215,9 @@ def _full_row_columns(bronze: DataFrame) -> list[str]:
 
 def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per date and column, breweries whose attribute changed since the previous snapshot."""
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    pairs = paired_single_contents(bronze, _full_row_columns(bronze))
+    table = tables.bronze(spark, folder)
+    bronze = table.where(F.col("id").isNotNull())
+    pairs = paired_single_contents(bronze, _full_row_columns(bronze), pairs=date_pairs(table))
     counts = [F.count_if(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}"))).alias(c)
               for c in ATTRIBUTES]
     wide = pairs.groupBy(DATE).agg(*counts)
@@ -222,8 +228,9 @@ def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How breweries move between types over consecutive snapshots."""
-    bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    pairs = paired_single_contents(bronze, _full_row_columns(bronze))
+    table = tables.bronze(spark, folder)
+    bronze = table.where(F.col("id").isNotNull())
+    pairs = paired_single_contents(bronze, _full_row_columns(bronze), pairs=date_pairs(table))
     moved = pairs.where(~F.col("now.brewery_type").eqNullSafe(F.col("before.brewery_type")))
     return moved.groupBy(F.col("before.brewery_type").alias("from_type"),
                          F.col("now.brewery_type").alias("to_type")) \
