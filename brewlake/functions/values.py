@@ -21,9 +21,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, carriage return, vertical tab, form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_space(c) -> Column:
-    """Strip leading and trailing white space (space, tab, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing white space (a character set, not a regex)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_numeric_text(c) -> Column:

@@ -152,3 +152,8 @@ class PagePlan:
 
     def records(self) -> DataFrame:
         return records_from_envelopes(self.picked())
+
+    def release(self) -> None:
+        """Drop the persisted tables once everything that reads them is written."""
+        self.finals.unpersist()
+        self.stops.unpersist()

@@ -47,6 +47,7 @@ def ingest_pages(spark: SparkSession, envelopes: DataFrame, bronze_root: str) ->
     plan = PagePlan(envelopes)
     write_dates(plan.records(), bronze_root, "run_date")
     write_dates(plan.stops, f"{bronze_root}_feed_report", "run_date")
+    plan.release()
     records = read_dates(spark, bronze_root, INGESTED, "run_date")
     feeds = read_dates(spark, f"{bronze_root}_feed_report", FEED_REPORT, "run_date")
     return Ingest(records, feeds)

@@ -84,8 +84,7 @@ class PageIngest:
             self._update_gold(spark, dates, batch_id)
         if self.directory is not None:
             self._update_directory(spark, touched, dates, before, batch_id)
-        plan.finals.unpersist()
-        plan.stops.unpersist()
+        plan.release()
 
     # -- published state ---------------------------------------------------
 
