@@ -552,3 +552,30 @@ reach(src, dst) AS (
 comp AS (SELECT src AS id, min(dst) AS cluster_id, count(DISTINCT dst) AS cluster_size FROM reach GROUP BY src)
 SELECT id, cluster_id, cluster_size::BIGINT AS cluster_size FROM comp WHERE cluster_size >= 2
 """
+
+FEED_RECORD_TREND_SQL = PAGING_BASE_SQL + """
+, usual AS (SELECT feed, median(records) AS median_records FROM feed_report WHERE verdict = 'ok' GROUP BY feed)
+SELECT r.run_date, r.feed, r.records, r.verdict, u.median_records,
+  CASE WHEN u.median_records > 0 THEN r.records / u.median_records END AS ratio,
+  coalesce(CASE WHEN u.median_records > 0 THEN r.records / u.median_records END < 0.5, FALSE) AS shrunk
+FROM feed_report r LEFT JOIN usual u USING (feed)
+"""
+
+SILVER_LOCATION_DRIFT_SQL = f"""
+WITH loc AS (
+  SELECT snapshot_date, country, region, count(*) AS n FROM ({SILVER_ALL_DATES_SQL}) GROUP BY ALL
+),
+d AS (SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+      FROM (SELECT DISTINCT snapshot_date FROM loc))
+SELECT d.snapshot_date, d.previous_date, n.country, n.region, 'appeared' AS change, n.n::BIGINT AS breweries
+FROM d JOIN loc n ON n.snapshot_date = d.snapshot_date
+WHERE d.previous_date IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM loc p WHERE p.snapshot_date = d.previous_date
+    AND p.country IS NOT DISTINCT FROM n.country AND p.region IS NOT DISTINCT FROM n.region)
+UNION ALL
+SELECT d.snapshot_date, d.previous_date, p.country, p.region, 'vanished', p.n::BIGINT
+FROM d JOIN loc p ON p.snapshot_date = d.previous_date
+WHERE NOT EXISTS (
+  SELECT 1 FROM loc n WHERE n.snapshot_date = d.snapshot_date
+    AND n.country IS NOT DISTINCT FROM p.country AND n.region IS NOT DISTINCT FROM p.region)
+"""

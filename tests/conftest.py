@@ -80,3 +80,8 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     out = con.execute(sql).fetchall()
     return sorted((tuple(_norm(x) for x in r) for r in out), key=_key)
+
+
+@pytest.fixture(scope="session")
+def sf1(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.1")

@@ -19,7 +19,7 @@ def test_components_on_a_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
 def test_clusters_match_reference(spark, request, which):
     folder = request.getfixturevalue(which)
     got = rows_of(matching.duplicate_brewery_clusters(spark, folder))
@@ -54,7 +54,7 @@ def _brute_force_pairs(spark, folder):
     return sorted((a, b, round(s, 9)) for (a, b), s in best.items())
 
 
-@pytest.mark.parametrize("which", ["sf01", "odd"])
+@pytest.mark.parametrize("which", ["sf01", "sf1", "odd"])
 def test_near_duplicates_equal_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
     got = rows_of(matching.near_duplicate_names(spark, folder))
@@ -67,3 +67,20 @@ def test_tokens_normalise_and_split():
     # A decomposed accent composes before lower-casing; punctuation splits.
     assert tokens_of("Cafe\u0301 BREW-house 9") == ["9", "brew", "caf\u00e9", "house"]
     assert tokens_of("__") == []
+
+
+def test_similar_pairs_on_made_up_names(spark):
+    from brewlake.functions.tokens import name_tokens
+    from brewlake.operators.similarity import similar_pairs
+
+    # Made-up names: 4 of 5 tokens shared (0.8) is a pair, 3 of 4 (0.75) is not,
+    # and the same name in another city is not compared.
+    rows = spark.createDataFrame([
+        ("a", "X", "Oslo", "Crooked Fox Brewing Company Ltd"),
+        ("b", "X", "Oslo", "Crooked Fox Brewing Company"),
+        ("c", "X", "Oslo", "Crooked Fox Brewing"),
+        ("d", "X", "Bergen", "Crooked Fox Brewing Company"),
+        ("e", "X", "Oslo", "crooked FOX brewing"),
+    ], "id string, country string, city string, name string").withColumn("tokens", name_tokens("name"))
+    got = {(r["id_a"], r["id_b"]): round(r["sim"], 6) for r in similar_pairs(rows, ["country", "city"]).collect()}
+    assert got == {("a", "b"): 0.8, ("c", "e"): 1.0}
