@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlake.operators.joins import broadcast_if_small
+
 
 def _ceil_ratio(n, num: int, den: int):
     """ceil(n * num / den) in integer arithmetic."""
@@ -31,7 +33,9 @@ def similar_pairs(rows: DataFrame, block: list[str], threshold=(4, 5)) -> DataFr
         .withColumn("n", F.size("tokens"))
     exploded = sets.select("id", *block, "tokens", "n", F.explode("tokens").alias("t"))
     freq = exploded.groupBy("t").agg(F.count(F.lit(1)).alias("f"))
-    ranked = exploded.join(freq, "t")
+    # One row per token: broadcast when the vocabulary allows, so a token that
+    # appears in a third of all names is not a hot key of a shuffle join.
+    ranked = exploded.join(broadcast_if_small(freq), "t")
     ordered = ranked.groupBy("id", *block, "tokens", "n").agg(
         F.array_sort(F.collect_list(F.struct("f", "t"))).alias("order"))
     prefix_len = F.col("n") - _ceil_ratio(F.col("n"), num, den) + 1

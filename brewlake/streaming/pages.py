@@ -128,7 +128,7 @@ class PageIngest:
         now = self._bronze_ids(spark, touched, dates)
         affected = before.unionByName(now).where(F.col("id").isNotNull()).distinct()
         recs = self.records(spark).where(F.col("id").isNotNull()) \
-            .join(affected, "id", "left_semi")
+            .join(broadcast_if_small(affected), "id", "left_semi")
         cols = RECORD_FIELDS[1:]
         per_day = recs.groupBy("id", "run_date").agg(
             F.count(F.lit(1)).alias("n"), F.max(F.struct(*cols)).alias("r"))
