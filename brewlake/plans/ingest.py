@@ -16,7 +16,7 @@ from brewlake.operators.aggregates import count_by_type_location
 from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
-from brewlake.sources.layers import empty, read_date, read_dates, write_dates
+from brewlake.sources.layers import empty, read_dates, write_dates
 
 FEED_REPORT = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("feed", T.StringType()),
@@ -24,10 +24,6 @@ FEED_REPORT = T.StructType([
     T.StructField("records", T.LongType()), T.StructField("verdict", T.StringType()),
 ])
 
-# Bronze landed from pages carries its feed and page beside the record.
-BRONZE_FROM_PAGES = T.StructType([f for f in INGESTED.fields if f.name != "run_date"])
-
-
 @dataclass
 class Ingest:
     """What one ingest produced: the bronze records and the feed report."""
@@ -77,8 +73,10 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     bronze is written and leaves it in place; later layers are not touched.
     """
     day_pages = envelopes.where(F.col("run_date") == F.lit(run_date))
-    ingest_pages(spark, day_pages, store.bronze)
-    bronze = read_date(spark, store.bronze, run_date, BRONZE_FROM_PAGES, "run_date")
+    ingest = ingest_pages(spark, day_pages, store.bronze)
+    # Read through the root: a day whose feeds all ended badly has no folder
+    # and gives no rows, which is an empty (and passing) day.
+    bronze = ingest.records.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
     silver = build_silver(spark, bronze, store, run_date)
     return build_gold(spark, silver, store, run_date)
 

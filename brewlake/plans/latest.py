@@ -1,10 +1,12 @@
 """Jobs over the latest bronze snapshot: silver, gold, the SQL view and the
 reports that read the latest silver.
 
-Each job finds R, the greatest snapshot date, gates R's bronze rows and
-builds the silver of R under a fresh warehouse folder.  A failed gate makes
-the job return no rows (and write nothing), which is how a report over an
-unpublishable day reads.
+Each job finds R, the greatest snapshot date, and gates R's bronze rows.
+The layer builds write the silver (and gold) of R under a fresh warehouse
+folder and return what they wrote, read back; the reports derive the same
+silver rows without storing them.  A failed gate makes the job return no
+rows (and write nothing), which is how a report over an unpublishable day
+reads.
 """
 
 from __future__ import annotations
@@ -30,9 +32,9 @@ def _latest_rows(spark: SparkSession, folder: str):
 
 
 def latest_silver(spark: SparkSession, folder: str, require_address_2: bool,
-                  name: str) -> DataFrame | None:
+                  name: str, latest=None) -> DataFrame | None:
     """Silver of the latest snapshot, or None when its gate fails."""
-    bronze, day = _latest_rows(spark, folder)
+    bronze, day = latest or _latest_rows(spark, folder)
     if day is None:
         return None
     store = LayerStore.under(fresh_dir(spark, name))
@@ -114,7 +116,7 @@ def sql_gold_view(spark: SparkSession, folder: str) -> DataFrame:
     when the gate fails.
     """
     bronze, day = _latest_rows(spark, folder)
-    silver = latest_silver(spark, folder, True, "sql_gold_view")
+    silver = latest_silver(spark, folder, True, "sql_gold_view", latest=(bronze, day))
     if silver is None:
         return empty(spark, GOLD)
     tables.on_date(bronze, day).createOrReplaceTempView("bronze")

@@ -19,3 +19,19 @@ CASES = [
 def test_matches_reference(spark, request, job, sql, which):
     folder = request.getfixturevalue(which)
     assert rows_of(job(spark, folder)) == duck_rows(folder, sql)
+
+
+def test_refresh_of_a_day_whose_feeds_all_end_badly_is_empty(spark):
+    import datetime as dt
+    import tempfile
+
+    from brewlake.plans.layers import LayerStore
+    from brewlake.schemas import ENVELOPE
+
+    day = dt.date(2026, 11, 20)
+    # Made-up envelopes: one feed whose only page is a server error.
+    env = spark.createDataFrame(
+        [(1, day, "slice-x", 1, 1, 503, dt.datetime(2026, 11, 20, tzinfo=dt.timezone.utc), 5, None)],
+        ENVELOPE)
+    store = LayerStore.under(tempfile.mkdtemp(prefix="bad-day-"), "run_date")
+    assert ingest.daily_refresh_for(spark, env, store, day).count() == 0
