@@ -73,26 +73,30 @@ def feed_stops(finals: DataFrame) -> DataFrame:
     page) that is not itself a data page.  Candidates and data pages are
     matched by an anti-join on the page key and the least survivor is an
     aggregate, so no step holds a whole feed in one group: a feed with a
-    third of all pages costs no more per task than any other.
+    third of all pages costs no more per task than any other.  One more
+    join and aggregate then give the records below the stop page and the
+    stop page's own response.
     """
     data = finals.where(is_data() & (F.col("page") >= 1)).select(*PAGE)
-    firsts = finals.select(*FEED).distinct().withColumn("page", F.lit(1).cast("long"))
+    firsts = finals.select(*FEED, F.lit(1).cast("long").alias("page"))
     after = data.select(*FEED, (F.col("page") + 1).alias("page"))
     stops = (after.unionByName(firsts).join(data, PAGE, "left_anti")
              .groupBy(*FEED).agg(F.min("page").alias("stop_page")))
-    below = (finals.join(broadcast_if_small(stops), FEED)
-             .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
-             .groupBy(*FEED).agg(F.sum("elements").alias("records")))
-    at_stop = finals.select(*FEED, F.col("page").alias("stop_page"),
-                            F.col("status").alias("stop_status"),
-                            F.col("elements").alias("stop_elements"))
-    joined = stops.join(below, FEED, "left").join(at_stop, FEED + ["stop_page"], "left")
-    verdict = (F.when(F.col("stop_status").isNull(), "no_end")
-               .when(is_end("stop_status", "stop_elements"), "ok")
+    # Both sides are light (one row per page, one per feed): a plain join,
+    # which adaptive execution turns into a broadcast when it is small.
+    below = (F.col("page") >= 1) & (F.col("page") < F.col("stop_page"))
+    at = F.col("page") == F.col("stop_page")
+    per_feed = finals.join(stops, FEED).groupBy(*FEED, "stop_page").agg(
+        F.sum(F.when(below, F.col("elements"))).alias("records"),
+        F.max(F.when(at, F.struct("status", "elements"))).alias("at_stop"),
+    )
+    stop_status, stop_elements = F.col("at_stop.status"), F.col("at_stop.elements")
+    verdict = (F.when(F.col("at_stop").isNull(), "no_end")
+               .when((stop_status == 200) & (stop_elements == 0), "ok")
                .otherwise("error"))
-    return joined.select(*FEED, "stop_page", "stop_status",
-                         F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-                         verdict.alias("verdict"))
+    return per_feed.select(*FEED, "stop_page", stop_status.alias("stop_status"),
+                           F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+                           verdict.alias("verdict"))
 
 
 def chosen_pages(finals: DataFrame, stops: DataFrame) -> DataFrame:
