@@ -131,6 +131,7 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
     parts = request_partitions or spark.sparkContext.defaultParallelism
     first, wave = 1, 0
     while True:
+        # The open feeds are one small row each; their list drives the next wave.
         pending = [tuple(r) for r in open_feeds.collect()]
         if not pending:
             break
@@ -144,15 +145,18 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
         fetch(requests).select(*ENVELOPE.fieldNames()).write.mode("overwrite") \
             .parquet(f"{landing}/wave={wave}")
         landed = spark.read.schema(ENVELOPE).parquet(*[f"{landing}/wave={w}" for w in range(wave + 1)])
-        stops = PagePlan(landed.join(F.broadcast(pending_df), FEED, "left_semi")).stops
+        plan = PagePlan(landed.join(F.broadcast(pending_df), FEED, "left_semi"))
         # A stop page past the fetched range means every fetched page held data.
-        open_feeds = stops.where(F.col("stop_page") > last).select(*FEED)
+        open_feeds = spark.createDataFrame(
+            plan.stops.where(F.col("stop_page") > last).select(*FEED).collect(),
+            "run_date date, feed string")
+        plan.release()
         first, wave = last + 1, wave + 1
     return spark.read.parquet(landing)
 
 
 def paged_fetch_waves(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-page every recorded feed in waves of four pages from the landed envelopes.
+    """Re-page every recorded feed in waves of eight pages from the landed envelopes.
 
     Returns the feed report of what the waves landed, with the number of
     waves and of requests each feed needed.
@@ -162,7 +166,7 @@ def paged_fetch_waves(spark: SparkSession, folder: str) -> DataFrame:
 
     recorded = tables.pages(spark, folder)
     landing = f"{fresh_dir(spark, 'paged_fetch_waves')}/landing"
-    landed = fetch_waves(spark, recorded.select(*FEED), replay(recorded), landing, wave_pages=4)
+    landed = fetch_waves(spark, recorded.select(*FEED), replay(recorded), landing, wave_pages=8)
     report = PagePlan(landed.drop("wave")).stops
     effort = landed.groupBy(*FEED).agg(
         (F.max("wave") + 1).cast("long").alias("waves"),
