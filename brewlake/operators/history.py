@@ -40,13 +40,18 @@ def with_next(rows: DataFrame, pairs: DataFrame, date_col: str = DATE) -> DataFr
 def single_content_days(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:
     """(date, id, c) for ids with exactly one distinct content on a date.
 
-    Whole contents are aggregated first (with a map-side step), then per
-    (date, id) on the smaller per-content table.
+    An id with one row on a date has one content; only ids with several
+    rows are deduplicated by content, so whole contents are shuffled for
+    those rows alone.
     """
-    per_content = df.select(date_col, "id", content(columns).alias("c")).distinct()
+    from brewlake.operators.aggregates import key_counts_and_repeats
+
+    _, once, many = key_counts_and_repeats(df, [date_col, "id"])
+    single = once.select(date_col, "id", content(columns).alias("c"))
+    per_content = many.select(date_col, "id", content(columns).alias("c")).distinct()
     per_id = per_content.groupBy(date_col, "id").agg(F.count(F.lit(1)).alias("n"),
                                                      F.first("c").alias("c"))
-    return per_id.where(F.col("n") == 1).drop("n")
+    return single.unionByName(per_id.where(F.col("n") == 1).drop("n"))
 
 
 def paired_single_contents(df: DataFrame, columns: list[str], date_col: str = DATE,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlake.functions.values import is_numeric_text, postal_shape, trim_space
+from brewlake.operators.aggregates import key_counts_and_repeats
 from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.quality import key_report
 from brewlake.schemas import BRONZE_TEXT_COLUMNS
@@ -22,29 +23,36 @@ def id_gate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the full-row deduplication removes, per snapshot date."""
+    """Rows the full-row deduplication removes, per snapshot date.
+
+    Identical rows share their (date, id), so only rows of a repeated key
+    are grouped by every column; the rest are counted from the key counts.
+    """
     bronze = tables.bronze(spark, folder)
-    # Group by the whole row once; the per-row counts give both totals.
-    per_row = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n"))
-    out = per_row.groupBy(DATE).agg(F.sum("n").cast("long").alias("total_rows"),
-                                    F.count(F.lit(1)).alias("distinct_rows"))
-    return out.select(DATE, "total_rows", "distinct_rows",
-                      (F.col("total_rows") - F.col("distinct_rows")).alias("removed_rows"))
+    counts, _, many = key_counts_and_repeats(bronze, [DATE, "id"])
+    totals = counts.groupBy(DATE).agg(F.sum("n").cast("long").alias("total_rows"))
+    per_row = many.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n"))
+    removed = per_row.groupBy(DATE).agg(F.sum(F.col("n") - 1).alias("removed"))
+    out = totals.join(removed, DATE, "left").withColumn(
+        "removed_rows", F.coalesce(F.col("removed"), F.lit(0)).cast("long"))
+    return out.select(DATE, "total_rows",
+                      (F.col("total_rows") - F.col("removed_rows")).alias("distinct_rows"),
+                      "removed_rows")
 
 
 def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-null id that occurs more than once on a date, with its row and
     distinct-content counts.
 
-    Two aggregates, each with a map-side partial step: whole rows first, then
-    (date, id) over the far smaller per-content table, so an id repeated a
-    great many times never lands whole on one task.
+    Only the rows of repeated ids are grouped by every column; an id
+    repeated a great many times is collapsed by the map-side step of that
+    aggregate, never gathered whole on one task.
     """
     bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
-    per_content = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n"))
-    out = per_content.groupBy(DATE, "id").agg(F.sum("n").cast("long").alias("rows"),
-                                              F.count(F.lit(1)).alias("distinct_rows"))
-    return out.where(F.col("rows") > 1)
+    _, _, many = key_counts_and_repeats(bronze, [DATE, "id"])
+    per_content = many.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_content.groupBy(DATE, "id").agg(F.sum("n").cast("long").alias("rows"),
+                                               F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def tag_key_rule(bronze: DataFrame) -> DataFrame:
