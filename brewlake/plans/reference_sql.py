@@ -579,3 +579,19 @@ WHERE NOT EXISTS (
   SELECT 1 FROM loc n WHERE n.snapshot_date = d.snapshot_date
     AND n.country IS NOT DISTINCT FROM p.country AND n.region IS NOT DISTINCT FROM p.region)
 """
+
+LAYER_LATENCY_TREND_SQL = """
+WITH d AS (
+  SELECT run_date, layer,
+    arg_max(ended_at, (try_number, started_at)) FILTER (WHERE state = 'success') AS succeeded_at,
+    count(*) FILTER (WHERE try_number >= 1)::BIGINT AS tries
+  FROM layer_runs GROUP BY ALL
+),
+m AS (
+  SELECT *, floor((epoch(succeeded_at) - epoch(run_date::TIMESTAMP)) / 60)::BIGINT AS minutes_to_success FROM d
+)
+SELECT run_date, layer, tries, succeeded_at, minutes_to_success,
+  lag(minutes_to_success) OVER (PARTITION BY layer ORDER BY run_date) AS previous_minutes,
+  minutes_to_success - lag(minutes_to_success) OVER (PARTITION BY layer ORDER BY run_date) AS change_minutes
+FROM m
+"""

@@ -56,3 +56,28 @@ def restart_plan(spark: SparkSession, folder: str) -> DataFrame:
     tries = F.coalesce(*[F.when(F.col("layer") == x, F.col(f"{x}_tries")) for x in LAYERS])
     return picked.select("run_date", "layer", state.alias("last_state"),
                          tries.cast("long").alias("tries"))
+
+
+def layer_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from run-date midnight (UTC) to each layer's success, and the
+    change from the layer's previous run date, to watch the refresh slip.
+
+    A layer with no successful try on a date has null minutes.  The window
+    runs per layer over one row per run date.
+    """
+    from pyspark.sql import Window
+
+    runs = tables.layer_runs(spark, folder)
+    success = F.when(F.col("state") == "success", F.struct("try_number", "started_at", "ended_at"))
+    per_day = runs.groupBy("run_date", "layer").agg(
+        F.max(success)["ended_at"].alias("succeeded_at"),
+        F.count_if(F.col("try_number") >= 1).alias("tries"))
+    seconds = F.unix_seconds("succeeded_at") - F.unix_date("run_date").cast("long") * 86400
+    minutes = F.floor(seconds / 60).cast("long")
+    order = Window.partitionBy("layer").orderBy("run_date")
+    with_minutes = per_day.withColumn("minutes_to_success", minutes)
+    previous = F.lag("minutes_to_success").over(order)
+    return with_minutes.select(
+        "run_date", "layer", "tries", "succeeded_at", "minutes_to_success",
+        previous.alias("previous_minutes"),
+        (F.col("minutes_to_success") - previous).alias("change_minutes"))

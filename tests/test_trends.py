@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from brewlake.plans import trends
+from brewlake.plans import runs, trends
 from brewlake.plans import reference_sql as ref
 from tests.conftest import duck_rows, rows_of
 
 CASES = [
     (trends.feed_record_trend, ref.FEED_RECORD_TREND_SQL),
     (trends.silver_location_drift, ref.SILVER_LOCATION_DRIFT_SQL),
+    (runs.layer_latency_trend, ref.LAYER_LATENCY_TREND_SQL),
 ]
 
 
