@@ -15,7 +15,7 @@ from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.quality import key_report
 from brewlake.operators.transforms import silver_rows
 from brewlake.plans.ingest import (
-    _dated_gold, failed_dates_report, layers_for_dates,
+    dated_gold, failed_dates_report, ingested_records, layers_for_dates,
 )
 from brewlake.plans.layers import LayerStore
 from brewlake.schemas import GOLD_KEYS, RECORD_FIELDS, SILVER, with_date
@@ -36,7 +36,7 @@ def backfill_gold_history(spark: SparkSession, folder: str) -> DataFrame:
     good, bad = layers_for_dates(spark, tables.bronze(spark, folder), store)
     failed_dates_report(spark, bad, DATE).write.mode("overwrite") \
         .parquet(f"{store.gold}_failed_dates")
-    return _dated_gold(spark, store, good)
+    return dated_gold(spark, store, good)
 
 
 def silver_all_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,8 +246,6 @@ def directory_merge_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     The stored directory holds the latest record of every id from bronze;
     records of feeds that end well are merged into it by date, newest wins.
     """
-    from brewlake.plans.ingest import ingested_records
-
     bronze = tables.bronze(spark, folder).where(F.col("id").isNotNull())
     as_bronze = bronze.select(
         "id", F.col(DATE).alias("d"), F.lit("bronze").alias("source"),

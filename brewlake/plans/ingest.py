@@ -143,7 +143,8 @@ def layers_for_dates(spark: SparkSession, bronze_all: DataFrame, store: LayerSto
     return good, bad
 
 
-def _dated_gold(spark, store: LayerStore, good: list) -> DataFrame:
+def dated_gold(spark: SparkSession, store: LayerStore, good: list) -> DataFrame:
+    """Stored gold of the given dates, each row with its date."""
     schema = with_date(GOLD, store.date_col)
     if not good:
         return empty(spark, schema)
@@ -161,7 +162,7 @@ def gold_from_pages_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     ingest = ingest_pages(spark, tables.pages(spark, folder), store.bronze)
     bronze_all = ingest.records.drop("feed", "page")
     good, _ = layers_for_dates(spark, bronze_all, store)
-    return _dated_gold(spark, store, good)
+    return dated_gold(spark, store, good)
 
 
 def failed_dates_report(spark: SparkSession, bad: list[dict], date_col: str) -> DataFrame:
