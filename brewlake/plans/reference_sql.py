@@ -595,3 +595,14 @@ SELECT run_date, layer, tries, succeeded_at, minutes_to_success,
   minutes_to_success - lag(minutes_to_success) OVER (PARTITION BY layer ORDER BY run_date) AS change_minutes
 FROM m
 """
+
+DIRECTORY_MERGE_KEYS_SQL = PAGING_BASE_SQL + """
+, dated AS (
+  SELECT id, snapshot_date AS d, 'bronze' AS source FROM bronze_breweries WHERE id IS NOT NULL
+  UNION ALL
+  SELECT id, run_date, 'pages' FROM records WHERE id IS NOT NULL
+)
+SELECT id, d AS last_seen, arg_max(source, source) AS source
+FROM dated GROUP BY id, d
+QUALIFY d = max(d) OVER (PARTITION BY id)
+"""

@@ -52,3 +52,10 @@ def test_matches_reference(spark, request, job, sql, which):
     want = duck_rows(folder, sql)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_directory_merge_keys(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = history.directory_merge_from_pages(spark, folder).select("id", "last_seen", "source")
+    assert rows_of(got) == duck_rows(folder, ref.DIRECTORY_MERGE_KEYS_SQL)
