@@ -22,17 +22,6 @@ class IdGateError(ValueError):
         super().__init__(text)
 
 
-def key_counts(key: str = "id") -> list[Column]:
-    """Aggregates of the key report: rows, distinct keys (null as one value), null keys."""
-    k = F.col(key)
-    null_ids = F.count_if(k.isNull())
-    return [
-        F.count(F.lit(1)).alias("total_rows"),
-        (F.count_distinct(k) + F.when(null_ids > 0, 1).otherwise(0)).alias("distinct_ids"),
-        null_ids.alias("null_ids"),
-    ]
-
-
 def verdict(total_rows="total_rows", distinct_ids="distinct_ids", null_ids="null_ids") -> Column:
     """'non_unique' before 'has_null' before 'ok'."""
     return (
@@ -45,10 +34,21 @@ def verdict(total_rows="total_rows", distinct_ids="distinct_ids", null_ids="null
 def key_report(df: DataFrame, key: str = "id", by: list[str] | None = None) -> DataFrame:
     """One row (per ``by`` group) of total_rows, distinct_ids, null_ids, verdict.
 
-    All three counts come from one aggregate, so the input is scanned once.
+    Rows are counted per key first, then the key counts are summed: null is
+    one group of the first step, so it counts as one distinct value without
+    a correction.  Both steps aggregate map-side before they shuffle, so a
+    key repeated a great many times is collapsed early, and the input is
+    scanned once.
     """
     by = by or []
-    counts = df.groupBy(*by).agg(*key_counts(key)) if by else df.agg(*key_counts(key))
+    per_key = df.groupBy(*by, key).agg(F.count(F.lit(1)).alias("_n"))
+    sums = [
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("null_ids"),
+    ]
+    counts = per_key.groupBy(*by).agg(*sums) if by else per_key.agg(*sums)
     return counts.select(*by, "total_rows", "distinct_ids", "null_ids",
                          verdict().alias("verdict"))
 
