@@ -136,3 +136,23 @@ def test_gold_counts_sum_to_silver_and_dedup_is_idempotent(spark, rows):
     assert once.dropDuplicates().count() == once.count()
     gold = once.groupBy("brewery_type", "country").agg(F.count("id").alias("n"))
     assert (gold.agg(F.sum("n")).first()[0] or 0) == once.where(F.col("id").isNotNull()).count()
+
+
+def test_empty_silver_reads_back_with_its_schema(spark):
+    from brewlake.schemas import SILVER
+
+    store = LayerStore.under(tempfile.mkdtemp(prefix="empty-"))
+    no_complement = [dict(r, address_2=None) for r in GOLDEN]
+    silver = build_silver(spark, _bronze(spark, no_complement), store, dt.date(2026, 11, 1))
+    assert silver.schema == SILVER and silver.count() == 0
+
+
+def test_failed_rerun_leaves_earlier_output_alone(spark):
+    from brewlake.plans.layers import read_gold
+
+    store = LayerStore.under(tempfile.mkdtemp(prefix="keep-"))
+    day = dt.date(2026, 11, 1)
+    build_gold(spark, build_silver(spark, _bronze(spark, GOLDEN), store, day), store, day)
+    with pytest.raises(IdGateError):
+        build_silver(spark, _bronze(spark, GOLDEN + [dict(id=None)]), store, day)
+    assert read_gold(spark, store, day).count() == 3
