@@ -9,14 +9,16 @@ distributed over the snapshot.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from brewlake.schemas import DOCUMENTED_TYPES
 from brewlake.sources import tables
@@ -45,27 +47,33 @@ def _features_input(rows: DataFrame) -> DataFrame:
     return rows.fillna({"name": ""}).withColumn("country_key", country)
 
 
-def type_model(train: DataFrame) -> PipelineModel:
-    """Fit the tokenise, hash, encode and naive Bayes pipeline."""
-    prepared = _features_input(train)
+@dataclass
+class TypeModel:
+    """The fitted feature and naive Bayes stages, and the type of each label index."""
+
+    pipeline: PipelineModel
+    labels: list[str]
+
+
+def type_model(train: DataFrame) -> TypeModel:
+    """Fit the tokenise, hash, encode and naive Bayes stages on labelled rows."""
+    labels = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
+    prepared = labels.transform(_features_input(train))
     stages = [
         RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="name_tf", numFeatures=1 << FEATURE_BITS),
         StringIndexer(inputCol="country_key", outputCol="country_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["country_ix"], outputCols=["country_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["name_tf", "country_vec"], outputCol="features"),
-        StringIndexer(inputCol="label_text", outputCol="label"),
         NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
-    return Pipeline(stages=stages).fit(prepared)
+    return TypeModel(Pipeline(stages=stages).fit(prepared), list(labels.labels))
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def predict(model: TypeModel, rows: DataFrame) -> DataFrame:
     """Rows with ``predicted_type`` and its ``confidence``."""
-    labels = model.stages[-2].labels
-    scored = model.transform(_features_input(rows)
-                             .withColumn("label_text", F.lit(DOCUMENTED_TYPES[0])))
-    named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels) \
+    scored = model.pipeline.transform(_features_input(rows))
+    named = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=model.labels) \
         .transform(scored)
     return named.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
