@@ -1,10 +1,13 @@
 """Predict a brewery type where the latest snapshot has none.
 
-A multinomial naive Bayes model over hashed name tokens and the country is
-trained on records whose type is one of the documented types (after
-lower-casing and trimming the raw text), and applied to records whose type
-is null or ''.  Training and scoring are Spark ML stages, so both run
-distributed over the snapshot.
+A brewery's type rarely changes, so the first source is the brewery's own
+history: the latest documented type of the same id on an earlier snapshot
+(or another row of the same day).  Records of breweries never seen with a
+type get a prediction from a multinomial naive Bayes model over hashed name
+tokens and the country, trained on the day's records whose type is one of
+the documented types (after lower-casing and trimming the raw text).  Both
+steps are Spark jobs: a per-id aggregate over the history, restricted to the
+ids that need a type, and Spark ML stages for the model.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.operators.joins import broadcast_if_small
 from brewlake.schemas import DOCUMENTED_TYPES
 from brewlake.sources import tables
 
@@ -78,11 +82,28 @@ def predict(model: TypeModel, rows: DataFrame) -> DataFrame:
     return named.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
+def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel) -> DataFrame:
+    """A type for every target row: from the id's history when it has one,
+    else from the model.  ``method`` tells which."""
+    ids = targets.where(F.col("id").isNotNull()).select("id").distinct()
+    known = (labelled(history).join(broadcast_if_small(ids), "id", "left_semi")
+             .groupBy("id").agg(F.max(F.struct(DATE, "label_text")).alias("k")))
+    joined = targets.join(known, "id", "left")
+    from_history = joined.where(F.col("k").isNotNull()).select(
+        *targets.columns, F.col("k.label_text").alias("predicted_type"),
+        F.lit("history").alias("method"), F.lit(None).cast("double").alias("confidence"))
+    rest = joined.where(F.col("k").isNull()).drop("k")
+    from_model = predict(model, rest).select(
+        *targets.columns, "predicted_type", F.lit("model").alias("method"), "confidence")
+    return from_history.unionByName(from_model)
+
+
 def impute_brewery_type(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted type for every record of the latest snapshot that has none."""
     bronze = tables.bronze(spark, folder)
     day = tables.latest_date(bronze)
     rows = bronze.where(F.col(DATE) == F.lit(day))
     model = type_model(labelled(rows))
-    out = predict(model, unlabelled(rows))
-    return out.select("id", "name", "country", "brewery_type", "predicted_type", "confidence")
+    out = fill_types(bronze.where(F.col(DATE) <= F.lit(day)), unlabelled(rows), model)
+    return out.select("id", "name", "country", "brewery_type", "predicted_type", "method",
+                      "confidence")
