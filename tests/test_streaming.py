@@ -49,3 +49,32 @@ def test_restart_resumes_without_loss_or_repeat(spark, odd):
     batch = ingest.ingested_records(spark, odd)
     assert rows_of(state.records(spark)) == rows_of(batch)
     assert rows_of(state.gold_counts(spark)) == duck_rows(odd, ref.STREAM_GOLD_COUNTS_SQL)
+    keys = state.current_directory(spark).select("id", "last_run_date", "records")
+    assert rows_of(keys) == duck_rows(odd, ref.STREAM_CURRENT_DIRECTORY_KEYS_SQL)
+
+
+def test_a_feed_that_turns_bad_is_withdrawn(spark):
+    import datetime as dt
+    import json
+
+    from brewlake.schemas import ENVELOPE
+
+    day = dt.date(2026, 11, 20)
+    at = dt.datetime(2026, 11, 20, 1, tzinfo=dt.timezone.utc)
+    # Made-up envelopes: feed "a" ends well with two records, feed "b" with one.
+    body_a = json.dumps([{"id": "x1", "address_2": ""}, {"id": "x2", "address_2": "u"}])
+    body_b = json.dumps([{"id": "y1", "address_2": "v"}])
+    first = [(1, day, "a", 1, 1, 200, at, 5, body_a), (2, day, "a", 2, 1, 200, at, 5, "[]"),
+             (3, day, "b", 1, 1, 200, at, 5, body_b), (4, day, "b", 2, 1, 200, at, 5, "[]")]
+    # A later retry of page 1 of feed "a" fails, so feed "a" no longer ends well.
+    later = [(5, day, "a", 1, 2, 503, at + dt.timedelta(hours=1), 5, None)]
+    source = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="stream-root-")
+    spark.createDataFrame(first, ENVELOPE).coalesce(1).write.parquet(os.path.join(source, "part=0"))
+    state = run_ingest(spark, f"{source}/part=*", root, gold=True, directory=True)
+    assert sorted(r["id"] for r in state.records(spark).collect()) == ["x1", "x2", "y1"]
+    spark.createDataFrame(later, ENVELOPE).coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    state = run_ingest(spark, f"{source}/part=*", root, gold=True, directory=True)
+    assert [r["id"] for r in state.records(spark).collect()] == ["y1"]
+    assert [r["brewery_count"] for r in state.gold_counts(spark).collect()] == [1]
+    assert [r["id"] for r in state.current_directory(spark).collect()] == ["y1"]
