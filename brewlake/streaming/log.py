@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +35,8 @@ class BatchLog:
         full = T.StructType([T.StructField(BATCH, T.LongType())] + self.schema.fields)
         try:
             return spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
                 return spark.createDataFrame([], full)
             raise
 
