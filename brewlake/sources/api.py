@@ -55,7 +55,8 @@ class HttpPages:
     def _get(self, url: str) -> tuple[int, str | None]:
         try:
             with urllib.request.urlopen(url, timeout=self.timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace")
+                # A file: URL (a mirrored export of the API) carries no status.
+                return resp.status or 200, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             body = err.read().decode("utf-8", errors="replace") if err.fp else None
             return err.code, body

@@ -70,3 +70,29 @@ def test_replay_of_landed_pages_gives_the_feed_report(spark, sf01):
 
     got = paged_fetch_waves(spark, sf01).drop("waves", "pages_requested")
     assert rows_of(got) == rows_of(page_reports.page_feed_report(spark, sf01))
+
+
+def test_http_fetcher_pages_a_mirrored_export(spark):
+    """The HTTP fetcher runs inside mapInArrow tasks; a file: URL template over
+    page files stands in for the endpoint (no server is started)."""
+    import os
+
+    from brewlake.sources.api import HttpPages, http_fetcher
+
+    export = tempfile.mkdtemp(prefix="export-")
+    # Made-up export: feed "f" has two full pages, then an empty one.
+    pages = {1: _records(3), 2: _records(2, 3), 3: "[]"}
+    os.makedirs(os.path.join(export, "f"))
+    for page, body in pages.items():
+        with open(os.path.join(export, "f", f"{page}.json"), "w", encoding="utf-8") as out:
+            out.write(body)
+    fetcher = http_fetcher(HttpPages(f"file://{export}/{{feed}}/{{page}}.json", attempts=1, backoff=0))
+    feeds = spark.createDataFrame([(DAY, "f")], "run_date date, feed string")
+    landed = fetch_waves(spark, feeds, fetcher, tempfile.mkdtemp(prefix="waves-"), wave_pages=2)
+    plan = PagePlan(landed.drop("wave"))
+    stop = plan.stops.collect()[0]
+    assert (stop["stop_page"], stop["verdict"], stop["records"]) == (3, "ok", 5)
+    assert sorted(r["id"] for r in plan.records().collect()) == [f"r{i}" for i in range(5)]
+    # Page 4 was asked for in the second wave and has no file: a failed request.
+    statuses = {r["page"]: r["status"] for r in landed.collect()}
+    assert statuses == {1: 200, 2: 200, 3: 200, 4: 599}
