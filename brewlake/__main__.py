@@ -1,4 +1,4 @@
-"""Run one job by name: ``spark-submit -m brewlake <job> <folder> [--out PATH]``.
+"""Run one job by name: ``python -m brewlake <job> <folder> [--out PATH]``.
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (replacing that path).  ``--list`` prints the job names.
