@@ -103,7 +103,9 @@ def chosen_pages(finals: DataFrame, stops: DataFrame) -> DataFrame:
     """fetch_id of the final response of every page below the stop page of a
     feed that ends well: the requests whose bodies become records."""
     ok = stops.where(F.col("verdict") == "ok").select(*FEED, "stop_page")
-    return (finals.join(broadcast_if_small(ok), FEED)
+    # One row per feed on one side, one light row per page on the other: a
+    # plain join, broadcast at runtime by adaptive execution.
+    return (finals.join(ok, FEED)
             .where((F.col("page") >= 1) & (F.col("page") < F.col("stop_page")))
             .select("fetch_id"))
 
