@@ -67,3 +67,27 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "true")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     return spark
+
+
+# Credential provider of the default AWS chain (environment, profile, instance
+# role) for the s3a file system of Hadoop 3.4, which uses the AWS SDK v2.
+DEFAULT_CREDENTIALS_PROVIDER = "software.amazon.awssdk.auth.credentials.DefaultCredentialsProvider"
+
+
+def object_store_settings(endpoint: str | None = None, path_style: bool = False,
+                          credentials_provider: str = DEFAULT_CREDENTIALS_PROVIDER) -> dict[str, str]:
+    """Session settings for layer roots on ``s3a://`` URIs.
+
+    Opt-in: pass them to ``SparkSession.builder.config(map=...)``.  The
+    ``hadoop-aws`` jar matching the cluster's Hadoop version must already be
+    on the classpath; nothing is downloaded.
+    """
+    settings = {
+        "spark.hadoop.fs.s3a.aws.credentials.provider": credentials_provider,
+        "spark.hadoop.fs.s3a.fast.upload": "true",
+    }
+    if endpoint:
+        settings["spark.hadoop.fs.s3a.endpoint"] = endpoint
+    if path_style:
+        settings["spark.hadoop.fs.s3a.path.style.access"] = "true"
+    return settings

@@ -156,3 +156,13 @@ def test_failed_rerun_leaves_earlier_output_alone(spark):
     with pytest.raises(IdGateError):
         build_silver(spark, _bronze(spark, GOLDEN + [dict(id=None)]), store, day)
     assert read_gold(spark, store, day).count() == 3
+
+
+def test_object_store_settings_are_opt_in_session_options():
+    from brewlake.session import object_store_settings
+
+    conf = object_store_settings(endpoint="http://store.example:9000", path_style=True)
+    assert conf["spark.hadoop.fs.s3a.endpoint"] == "http://store.example:9000"
+    assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert all(k.startswith("spark.hadoop.fs.s3a.") for k in conf)
+    assert "spark.jars.packages" not in conf
