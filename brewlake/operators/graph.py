@@ -2,8 +2,9 @@
 
 Two nodes are linked when they share a key; components are the groups
 linked transitively.  Labels are propagated as minima: each key takes the
-least label of its nodes, then each node the least label of its keys, until
-no label changes.  Both steps are aggregates with a map-side partial step,
+least label of its nodes, then each node the least label of its keys, and
+then each node jumps to its label's own label (pointer jumping), which
+shortens long chains geometrically; this repeats until no label changes.  Both steps are aggregates with a map-side partial step,
 so a key shared by a great many nodes (one phone number for a third of the
 directory) costs one partial row per task, not one group on one task.  The
 labels are checkpointed every round, which bounds the lineage and keeps a
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 
 from brewlake.operators.joins import broadcast_if_small
 
-MAX_ROUNDS = 64
+# A safety net against a bug, not a limit on the data: with pointer jumping
+# the rounds grow with the logarithm of the longest chain.
+MAX_ROUNDS = 200
 
 
 def components(edges: DataFrame, node: str = "node", key: str = "key",
@@ -33,7 +36,7 @@ def components(edges: DataFrame, node: str = "node", key: str = "key",
     labels = _node_step(e, key_label).checkpoint()
     for _ in range(max_rounds):
         key_label = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        fresh = _node_step(e, key_label).checkpoint()
+        fresh = _jump(_node_step(e, key_label)).checkpoint()
         changed = fresh.join(labels.withColumnRenamed("label", "old"), "n") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = fresh
@@ -42,6 +45,13 @@ def components(edges: DataFrame, node: str = "node", key: str = "key",
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each node takes the least of its label and its label's label."""
+    parent = labels.select(F.col("n").alias("label"), F.col("label").alias("up"))
+    return labels.join(parent, "label", "left").select(
+        "n", F.least(F.col("label"), F.coalesce(F.col("up"), F.col("label"))).alias("label"))
+
+
 def _node_step(e: DataFrame, key_label: DataFrame) -> DataFrame:
     return e.join(broadcast_if_small(key_label), "k").groupBy("n") \
         .agg(F.min("label").alias("label"))

@@ -84,3 +84,14 @@ def test_similar_pairs_on_made_up_names(spark):
     ], "id string, country string, city string, name string").withColumn("tokens", name_tokens("name"))
     got = {(r["id_a"], r["id_b"]): round(r["sim"], 6) for r in similar_pairs(rows, ["country", "city"]).collect()}
     assert got == {("a", "b"): 0.8, ("c", "e"): 1.0}
+
+
+def test_components_on_a_long_chain_and_a_star(spark):
+    # A chain n000-n001-...-n299 linked by pairwise keys, and a star of 50
+    # nodes sharing one key: two components.
+    chain = [(f"n{i:03d}", f"c{i}") for i in range(299)] + [(f"n{i + 1:03d}", f"c{i}") for i in range(299)]
+    star = [(f"s{i:02d}", "hub") for i in range(50)]
+    edges = spark.createDataFrame(chain + star, "node string, key string")
+    got = {r["node"]: r["component"] for r in components(edges).collect()}
+    assert {got[f"n{i:03d}"] for i in range(300)} == {"n000"}
+    assert {got[f"s{i:02d}"] for i in range(50)} == {"s00"}
