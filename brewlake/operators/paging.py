@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.values import to_coordinate
 from brewlake.operators.joins import broadcast_if_small
-from brewlake.schemas import BODY_JSON, COORDINATES, RECORD_FIELDS
+from brewlake.schemas import BODY_JSON, COORDINATES, RECORD_FIELDS, RECORD_JSON
 
 FEED = ["run_date", "feed"]
 PAGE = ["run_date", "feed", "page"]
@@ -121,13 +121,28 @@ def chosen_envelopes(envelopes: DataFrame, chosen: DataFrame) -> DataFrame:
     return picked.dropDuplicates(["fetch_id"])
 
 
+def parse_body(body="body"):
+    """A JSON array body as an array of records, one per element.
+
+    The whole array is parsed at once with the declared schema.  When that
+    fails, an element is not an object (a number, a string, null); the
+    array is then split into element texts and each is parsed alone, so
+    such an element still gives one record, with every field null.  The
+    fallback runs only for those bodies.
+    """
+    whole = F.from_json(F.col(body), BODY_JSON)
+    by_element = F.transform(F.from_json(F.col(body), "array<string>"),
+                             lambda e: F.from_json(e, RECORD_JSON))
+    return F.when(whole.isNotNull(), whole).otherwise(by_element)
+
+
 def records_from_envelopes(picked: DataFrame) -> DataFrame:
     """One row per element of each body, keys matched by exact name.
 
     Missing keys and JSON nulls give null, undeclared keys are ignored, and
     coordinates become doubles from JSON numbers or trimmed numeric text.
     """
-    parsed = picked.select(*PAGE, F.inline(F.from_json("body", BODY_JSON, {"mode": "FAILFAST"})))
+    parsed = picked.select(*PAGE, F.inline(parse_body("body")))
     cols = [to_coordinate(c).alias(c) if c in COORDINATES else F.col(c) for c in RECORD_FIELDS]
     return parsed.select(*PAGE, *cols)
 

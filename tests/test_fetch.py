@@ -96,3 +96,17 @@ def test_http_fetcher_pages_a_mirrored_export(spark):
     # Page 4 was asked for in the second wave and has no file: a failed request.
     statuses = {r["page"]: r["status"] for r in landed.collect()}
     assert statuses == {1: 200, 2: 200, 3: 200, 4: 599}
+
+
+def test_every_element_gives_one_record_even_when_not_an_object(spark):
+    from brewlake.operators.paging import records_from_envelopes
+
+    # Made-up bodies: one with a number, a null and a string among objects.
+    picked = spark.createDataFrame(
+        [(DAY, "f", 1, '[1, {"id": "a", "longitude": 2.5}, null, "x"]'),
+         (DAY, "f", 2, '[{"id": "b", "latitude": " -1.5 "}]')],
+        "run_date date, feed string, page bigint, body string")
+    rows = sorted(records_from_envelopes(picked).collect(), key=lambda r: (r["page"], str(r["id"])))
+    assert [(r["page"], r["id"]) for r in rows] == [(1, None), (1, None), (1, None), (1, "a"), (2, "b")]
+    assert [r["longitude"] for r in rows if r["id"] == "a"] == [2.5]
+    assert [r["latitude"] for r in rows if r["id"] == "b"] == [-1.5]
