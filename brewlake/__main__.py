@@ -2,6 +2,12 @@
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (replacing that path).  ``--list`` prints the job names.
+
+The daily refresh of a lake:
+``python -m brewlake refresh --pages PATH --root LAKE --date YYYY-MM-DD``
+ingests that run date's envelopes into ``LAKE/bronze``, then builds
+``LAKE/silver`` and ``LAKE/gold`` for the date, stopping at the first
+failing layer (exit code 2 when the id gate fails).
 """
 
 from __future__ import annotations
@@ -14,7 +20,35 @@ from pyspark.sql import SparkSession
 from brewlake.plans.catalog import jobs
 
 
+def refresh(argv: list[str]) -> int:
+    """The daily refresh of one run date into a lake root."""
+    import datetime as dt
+
+    from brewlake.operators.quality import IdGateError
+    from brewlake.plans.ingest import daily_refresh_for
+    from brewlake.plans.layers import LayerStore
+    from brewlake.schemas import ENVELOPE
+
+    parser = argparse.ArgumentParser(prog="brewlake refresh")
+    parser.add_argument("--pages", required=True, help="landed page envelopes (Parquet)")
+    parser.add_argument("--root", required=True, help="lake root holding bronze, silver, gold")
+    parser.add_argument("--date", required=True, type=dt.date.fromisoformat, help="run date")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"brewlake-refresh-{args.date}").getOrCreate()
+    envelopes = spark.read.schema(ENVELOPE).parquet(args.pages)
+    try:
+        gold = daily_refresh_for(spark, envelopes, LayerStore.under(args.root, "run_date"), args.date)
+    except IdGateError as err:
+        print(f"gate failed for {args.date}: {err}", file=sys.stderr)
+        return 2
+    print(f"gold for {args.date}: {gold.count()} groups")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["refresh"]:
+        return refresh(argv[1:])
     parser = argparse.ArgumentParser(prog="brewlake", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")
