@@ -78,3 +78,28 @@ def test_a_feed_that_turns_bad_is_withdrawn(spark):
     assert [r["id"] for r in state.records(spark).collect()] == ["y1"]
     assert [r["brewery_count"] for r in state.gold_counts(spark).collect()] == [1]
     assert [r["id"] for r in state.current_directory(spark).collect()] == ["y1"]
+
+
+def test_page_health_counts_late_rows_and_drops_copies_across_batches(spark):
+    import datetime as dt
+
+    from brewlake.schemas import ENVELOPE
+    from brewlake.streaming.health import current_health, run_health
+
+    day = dt.date(2026, 11, 20)
+    utc = dt.timezone.utc
+    # Made-up requests: the second file arrives later with rows a day older
+    # and a copy of a request already seen.
+    first = [(1, day, "a", 1, 1, 200, dt.datetime(2026, 11, 21, 10, 5, tzinfo=utc), 10, "[]"),
+             (2, day, "a", 2, 1, 503, dt.datetime(2026, 11, 21, 10, 50, tzinfo=utc), 20, None)]
+    second = [(3, day, "a", 3, 1, 200, dt.datetime(2026, 11, 20, 5, 1, tzinfo=utc), 30, "[]"),
+              (1, day, "a", 1, 1, 200, dt.datetime(2026, 11, 21, 10, 5, tzinfo=utc), 10, "[]")]
+    source = tempfile.mkdtemp(prefix="landing-")
+    root = tempfile.mkdtemp(prefix="health-")
+    spark.createDataFrame(first, ENVELOPE).coalesce(1).write.parquet(os.path.join(source, "part=0"))
+    run_health(spark, f"{source}/part=*", root, files_per_batch=1)
+    spark.createDataFrame(second, ENVELOPE).coalesce(1).write.parquet(os.path.join(source, "part=1"))
+    log = run_health(spark, f"{source}/part=*", root, files_per_batch=1)
+    got = {(r["window_start"].hour, r["requests"], r["failures"], r["elapsed_ms_total"])
+           for r in current_health(spark, log).collect()}
+    assert got == {(10, 2, 1, 30), (5, 1, 0, 30)}
