@@ -21,7 +21,7 @@ from brewlake.plans.layers import LayerStore
 from brewlake.schemas import GOLD_KEYS, RECORD_FIELDS, SILVER, with_date
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
-from brewlake.sources.layers import empty, read_dates
+from brewlake.sources.layers import empty, read_dates, stored
 
 ATTRIBUTES = RECORD_FIELDS[1:]
 
@@ -117,11 +117,9 @@ def brewery_history_versions(spark: SparkSession, folder: str) -> DataFrame:
         return empty(spark, HISTORY)
     root = fresh_dir(spark, "brewery_history_versions")
     earlier = history_versions(bronze.where(F.col(DATE) < F.lit(last)), RECORD_FIELDS)
-    earlier.write.mode("overwrite").parquet(f"{root}/history_before")
-    stored = spark.read.parquet(f"{root}/history_before")
-    merged = merge_history(stored, tables.on_date(bronze, last), last, RECORD_FIELDS)
-    merged.write.mode("overwrite").parquet(f"{root}/history")
-    return _flatten_history(spark.read.parquet(f"{root}/history"), last)
+    before = stored(earlier, f"{root}/history_before")
+    merged = merge_history(before, tables.on_date(bronze, last), last, RECORD_FIELDS)
+    return _flatten_history(stored(merged, f"{root}/history"), last)
 
 
 CURRENT_COLUMNS = ATTRIBUTES + ["updated_at"]
@@ -165,11 +163,9 @@ def current_directory_upsert(spark: SparkSession, folder: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     root = fresh_dir(spark, "current_directory_upsert")
     before = bronze.where(F.col(DATE) < F.lit(last))
-    current_directory(before, last).write.mode("overwrite").parquet(f"{root}/current_before")
-    stored = spark.read.parquet(f"{root}/current_before")
-    merged = merge_current(stored, tables.on_date(bronze, last), last)
-    merged.write.mode("overwrite").parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
+    current = stored(current_directory(before, last), f"{root}/current_before")
+    merged = merge_current(current, tables.on_date(bronze, last), last)
+    return stored(merged, f"{root}/current")
 
 
 def brewery_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,13 +248,11 @@ def directory_merge_from_pages(spark: SparkSession, folder: str) -> DataFrame:
         *[to_coordinate(c).alias(c) if c in ("longitude", "latitude") else F.col(c)
           for c in MERGED_COLUMNS])
     root = fresh_dir(spark, "directory_merge_from_pages")
-    _latest_by_id(as_bronze).write.mode("overwrite").parquet(f"{root}/current_before")
-    stored = spark.read.parquet(f"{root}/current_before")
+    current = stored(_latest_by_id(as_bronze), f"{root}/current_before")
     fetched = ingested_records(spark, folder).where(F.col("id").isNotNull()).select(
         "id", F.col("run_date").alias("d"), F.lit("pages").alias("source"), *MERGED_COLUMNS)
-    previous = stored.select("id", F.col("last_seen").alias("d"), "source", *MERGED_COLUMNS)
-    _latest_by_id(previous.unionByName(fetched)).write.mode("overwrite").parquet(f"{root}/current")
-    return spark.read.parquet(f"{root}/current")
+    previous = current.select("id", F.col("last_seen").alias("d"), "source", *MERGED_COLUMNS)
+    return stored(_latest_by_id(previous.unionByName(fetched)), f"{root}/current")
 
 
 def _latest_by_id(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from brewlake.operators.quality import key_report
 from brewlake.schemas import BRONZE_TEXT_COLUMNS
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
-from brewlake.sources.layers import write_dates
+from brewlake.sources.layers import read_dates, write_dates
 
 DATE = "snapshot_date"
 
@@ -80,11 +80,13 @@ def bronze_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
     from the stored tags, so bronze is read once.
     """
     root = fresh_dir(spark, "bronze_quarantine_split")
-    write_dates(tag_key_rule(tables.bronze(spark, folder)), f"{root}/tagged", DATE)
-    tagged = spark.read.parquet(f"{root}/tagged")
+    bronze = tables.bronze(spark, folder)
+    tagged_rows = tag_key_rule(bronze)
+    write_dates(tagged_rows, f"{root}/tagged", DATE)
+    tagged = read_dates(spark, f"{root}/tagged", tagged_rows.schema, DATE)
     write_dates(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", DATE)
     write_dates(tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine", DATE)
-    out = spark.read.parquet(f"{root}/quarantine")
+    out = read_dates(spark, f"{root}/quarantine", tagged_rows.schema, DATE)
     return out.select(DATE, "id", "name", "reason")
 
 

@@ -76,5 +76,16 @@ def as_date(value) -> dt.date:
 
 __all__ = [
     "date_folder", "write_date", "write_dates", "read_date", "read_dates",
-    "empty", "as_date",
+    "empty", "as_date", "stored",
 ]
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and return it as read back.
+
+    The read uses the written schema, so an empty result reads back as an
+    empty table instead of failing schema inference.  Storing an
+    intermediate table this way also cuts the lineage of what follows.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

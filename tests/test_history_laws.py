@@ -57,3 +57,22 @@ def test_distinct_id_sketch_error(spark, request, which):
             assert row["approx_ids"] == r["ids"]
         else:
             assert abs(row["approx_ids"] - r["ids"]) <= 0.05 * r["ids"]
+
+
+def test_jobs_run_on_a_table_with_one_snapshot(spark, odd):
+    import tempfile
+
+    from brewlake.plans import profiles as prof
+
+    table = spark.read.parquet(f"{odd}/bronze_breweries.parquet")
+    day = table.agg(F.max(DATE)).first()[0]
+    folder = tempfile.mkdtemp(prefix="one-date-")
+    table.where(F.col(DATE) == day).write.parquet(f"{folder}/bronze_breweries.parquet")
+    spark.read.parquet(f"{odd}/brewery_pages.parquet").write.parquet(f"{folder}/brewery_pages.parquet")
+    ids = table.where((F.col(DATE) == day) & F.col("id").isNotNull()).select("id").distinct().count()
+    assert history.current_directory_upsert(spark, folder).count() == ids
+    versions = history.brewery_history_versions(spark, folder)
+    assert versions.where(~F.col("is_current")).count() == 0
+    assert history.snapshot_diff(spark, folder).count() == 0
+    assert history.directory_merge_from_pages(spark, folder).count() >= ids
+    assert prof.bronze_quarantine_split(spark, folder).count() > 0
