@@ -82,9 +82,10 @@ def predict(model: TypeModel, rows: DataFrame) -> DataFrame:
     return named.withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel) -> DataFrame:
+def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel | None) -> DataFrame:
     """A type for every target row: from the id's history when it has one,
-    else from the model.  ``method`` tells which."""
+    else from the model.  ``method`` tells which.  Without a model (nothing
+    to train on) the remaining rows keep a null prediction."""
     ids = targets.where(F.col("id").isNotNull()).select("id").distinct()
     known = (labelled(history).join(broadcast_if_small(ids), "id", "left_semi")
              .groupBy("id").agg(F.max(F.struct(DATE, "label_text")).alias("k")))
@@ -93,6 +94,11 @@ def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel) -> Data
         *targets.columns, F.col("k.label_text").alias("predicted_type"),
         F.lit("history").alias("method"), F.lit(None).cast("double").alias("confidence"))
     rest = joined.where(F.col("k").isNull()).drop("k")
+    if model is None:
+        unknown = rest.select(*targets.columns, F.lit(None).cast("string").alias("predicted_type"),
+                              F.lit(None).cast("string").alias("method"),
+                              F.lit(None).cast("double").alias("confidence"))
+        return from_history.unionByName(unknown)
     from_model = predict(model, rest).select(
         *targets.columns, "predicted_type", F.lit("model").alias("method"), "confidence")
     return from_history.unionByName(from_model)
@@ -103,7 +109,9 @@ def impute_brewery_type(spark: SparkSession, folder: str) -> DataFrame:
     bronze = tables.bronze(spark, folder)
     day = tables.latest_date(bronze)
     rows = bronze.where(F.col(DATE) == F.lit(day))
-    model = type_model(labelled(rows))
+    train = labelled(rows)
+    # A model needs at least two types to tell apart.
+    model = type_model(train) if train.select("label_text").distinct().limit(2).count() == 2 else None
     out = fill_types(bronze.where(F.col(DATE) <= F.lit(day)), unlabelled(rows), model)
     return out.select("id", "name", "country", "brewery_type", "predicted_type", "method",
                       "confidence")

@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.operators.paging import FEED, PagePlan
 from brewlake.schemas import ENVELOPE
@@ -153,7 +154,10 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
             "run_date date, feed string")
         plan.release()
         first, wave = last + 1, wave + 1
-    return spark.read.parquet(landing)
+    landed_schema = T.StructType(ENVELOPE.fields + [T.StructField("wave", T.IntegerType())])
+    if wave == 0:
+        return spark.createDataFrame([], landed_schema)
+    return spark.read.schema(landed_schema).option("basePath", landing).parquet(landing)
 
 
 def paged_fetch_waves(spark: SparkSession, folder: str) -> DataFrame:
