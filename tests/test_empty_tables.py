@@ -23,3 +23,8 @@ def empty_folder(spark, sf01):
 @pytest.mark.parametrize("name", NAMES)
 def test_job_on_empty_tables(spark, empty_folder, name):
     assert jobs()[name](spark, empty_folder).count() == 0
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_job_runs_on_odd_tables(spark, odd, name):
+    jobs()[name](spark, odd).write.format("noop").mode("overwrite").save()
