@@ -90,11 +90,10 @@ def feed_stops(finals: DataFrame) -> DataFrame:
         F.sum(F.when(below, F.col("elements"))).alias("records"),
         F.max(F.when(at, F.struct("status", "elements"))).alias("at_stop"),
     )
-    stop_status, stop_elements = F.col("at_stop.status"), F.col("at_stop.elements")
     verdict = (F.when(F.col("at_stop").isNull(), "no_end")
-               .when((stop_status == 200) & (stop_elements == 0), "ok")
+               .when(is_end("at_stop.status", "at_stop.elements"), "ok")
                .otherwise("error"))
-    return per_feed.select(*FEED, "stop_page", stop_status.alias("stop_status"),
+    return per_feed.select(*FEED, "stop_page", F.col("at_stop.status").alias("stop_status"),
                            F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
                            verdict.alias("verdict"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from brewlake.operators.paging import PagePlan
 from brewlake.operators.quality import IdGateError, key_report
-from brewlake.plans.layers import LayerStore, build_gold, build_silver
+from brewlake.plans.layers import LayerStore, build_silver, silver_and_gold
 from brewlake.operators.aggregates import count_by_type_location
 from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
@@ -77,8 +77,7 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     # Read through the root: a day whose feeds all ended badly has no folder
     # and gives no rows, which is an empty (and passing) day.
     bronze = ingest.records.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
-    silver = build_silver(spark, bronze, store, run_date)
-    return build_gold(spark, silver, store, run_date)
+    return silver_and_gold(spark, bronze, store, run_date)
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
