@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from brewlake.operators.paging import PagePlan
 from brewlake.operators.quality import IdGateError, key_report
-from brewlake.plans.layers import LayerStore, build_silver, silver_and_gold
+from brewlake.plans.layers import LayerStore, build_gold, build_silver
 from brewlake.operators.aggregates import count_by_type_location
 from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
@@ -71,13 +71,45 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
 
     The run date is passed to every layer.  A failed gate raises after
     bronze is written and leaves it in place; later layers are not touched.
+    Each layer's try is appended to the store's task log, with later layers
+    marked 'upstream_failed' when one fails.
     """
-    day_pages = envelopes.where(F.col("run_date") == F.lit(run_date))
-    ingest = ingest_pages(spark, day_pages, store.bronze)
+    from brewlake.plans import runlog
+
+    layers = ["bronze", "silver", "gold"]
+
+    def failed(layer, started, err):
+        runlog.record(spark, store.runs, run_date, layer, "failed", started, runlog.now(), str(err))
+        for later in layers[layers.index(layer) + 1:]:
+            stamp = runlog.now()
+            runlog.record(spark, store.runs, run_date, later, "upstream_failed", stamp, stamp)
+
+    started = runlog.now()
+    try:
+        day_pages = envelopes.where(F.col("run_date") == F.lit(run_date))
+        ingest = ingest_pages(spark, day_pages, store.bronze)
+    except Exception as err:
+        failed("bronze", started, err)
+        raise
+    runlog.record(spark, store.runs, run_date, "bronze", "success", started, runlog.now())
     # Read through the root: a day whose feeds all ended badly has no folder
     # and gives no rows, which is an empty (and passing) day.
     bronze = ingest.records.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
-    return silver_and_gold(spark, bronze, store, run_date)
+    started = runlog.now()
+    try:
+        silver = build_silver(spark, bronze, store, run_date)
+    except Exception as err:
+        failed("silver", started, err)
+        raise
+    runlog.record(spark, store.runs, run_date, "silver", "success", started, runlog.now())
+    started = runlog.now()
+    try:
+        gold = build_gold(spark, silver, store, run_date)
+    except Exception as err:
+        failed("gold", started, err)
+        raise
+    runlog.record(spark, store.runs, run_date, "gold", "success", started, runlog.now())
+    return gold
 
 
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:

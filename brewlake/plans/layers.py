@@ -21,11 +21,14 @@ class LayerStore:
     silver: str
     gold: str
     date_col: str = "snapshot_date"
+    # Task log of the refresh, in the layout the run reports read.
+    runs: str | None = None
 
     @classmethod
     def under(cls, root: str, date_col: str = "snapshot_date") -> "LayerStore":
         root = root.rstrip("/")
-        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", date_col)
+        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", date_col,
+                   f"{root}/layer_runs.parquet")
 
 
 def build_silver(spark: SparkSession, bronze_rows: DataFrame, store: LayerStore, day,
