@@ -77,12 +77,13 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     from brewlake.plans import runlog
 
     layers = ["bronze", "silver", "gold"]
+    log = runlog.RunLog(spark, store.runs, run_date)
 
     def failed(layer, started, err):
-        runlog.record(spark, store.runs, run_date, layer, "failed", started, runlog.now(), str(err))
+        log.record(layer, "failed", started, runlog.now(), str(err))
         for later in layers[layers.index(layer) + 1:]:
             stamp = runlog.now()
-            runlog.record(spark, store.runs, run_date, later, "upstream_failed", stamp, stamp)
+            log.record(later, "upstream_failed", stamp, stamp)
 
     started = runlog.now()
     try:
@@ -91,7 +92,7 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     except Exception as err:
         failed("bronze", started, err)
         raise
-    runlog.record(spark, store.runs, run_date, "bronze", "success", started, runlog.now())
+    log.record("bronze", "success", started, runlog.now())
     # Read through the root: a day whose feeds all ended badly has no folder
     # and gives no rows, which is an empty (and passing) day.
     bronze = ingest.records.where(F.col("run_date") == F.lit(run_date)).drop("run_date")
@@ -101,14 +102,14 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     except Exception as err:
         failed("silver", started, err)
         raise
-    runlog.record(spark, store.runs, run_date, "silver", "success", started, runlog.now())
+    log.record("silver", "success", started, runlog.now())
     started = runlog.now()
     try:
         gold = build_gold(spark, silver, store, run_date)
     except Exception as err:
         failed("gold", started, err)
         raise
-    runlog.record(spark, store.runs, run_date, "gold", "success", started, runlog.now())
+    log.record("gold", "success", started, runlog.now())
     return gold
 
 
