@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.session import fresh_dir
+
 BRONZE_TABLE = "bronze_breweries"
 PAGES_TABLE = "brewery_pages"
 RUNS_TABLE = "layer_runs"
@@ -54,3 +56,15 @@ def table_glob(folder: str, name: str) -> str:
     keeps the dot literal.
     """
     return f"{folder.rstrip('/')}/{name}[.]parquet"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the cluster's shared folder and read back.
+
+    This cuts the lineage, so a lost executor replays nothing before it, and
+    it gives the planner the table's true size, so that joins are broadcast
+    only when the side is small in bytes.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
