@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import language, near_dedup
+from brewlake.llm import decontaminate, language, mixing, near_dedup, pii
 from brewlake.llm.tables import held_out
 from brewlake.sources.tables import read_table
 
@@ -27,3 +27,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = language.train(docs.where(~held_out()).where(F.col("doc_id").isNotNull()))
     return language.identify(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and the similarity."""
+    return decontaminate.leaks(read_table(spark, folder, "documents"),
+                               read_table(spark, folder, "benchmark")).drop("text_key")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of the personal data in every document."""
+    return pii.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document."""
+    return mixing.taken_words(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
