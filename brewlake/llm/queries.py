@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontaminate, language, mixing, near_dedup, pii
+from brewlake.llm import decontaminate, language, mixing, near_dedup, page_text, pii, toxicity
 from brewlake.llm.tables import held_out
 from brewlake.sources.tables import read_table
 
@@ -43,3 +43,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     return mixing.taken_words(read_table(spark, folder, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labelled rows not held out."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model,
+                                   threshold=0.3).drop("text")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    found = page_text.main_text(pages, page_text.train()).drop("html")
+    return found.withColumn("n_chars", F.length("text").cast("long"))
