@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm import decontaminate, language, mixing, near_dedup, page_text, pii, toxicity
+from brewlake.llm import (
+    credentials, decontaminate, language, mixing, near_dedup, neighbours, page_text, pii, toxicity,
+)
 from brewlake.llm.tables import held_out
 from brewlake.sources.tables import read_table
 
@@ -59,3 +61,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     found = page_text.main_text(pages, page_text.train()).drop("html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and spans of the credentials in every document."""
+    return credentials.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows of every twentieth embedding, searched among all."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
