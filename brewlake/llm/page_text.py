@@ -40,7 +40,9 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 # Elements that an opening tag ends, up to the nearest list or table around it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
-SCOPES = frozenset("ul ol dl table body".split())
+SCOPES = frozenset("ul ol dl table".split())
+# Elements around every page, which a fragment may lack; they are no nodes.
+OUTER = frozenset("html head body".split())
 BESIDE_TAGS = frozenset("nav header footer aside form menu dialog fieldset".split())
 MAIN_TAGS = frozenset("article main".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,6 +51,8 @@ BESIDE_TOKENS = frozenset("""ad ads advert advertisement advertising alert autho
     masthead menu modal nav navbar navigation newsletter notice notification pagination pager popup promo promoted
     recommended related replies reply respond search share sharing sidebar side signup social sponsor sponsored
     subscribe subscription tags toolbar topbar warning widget""".split())
+# Siblings from which on a node's place among them tells nothing more.
+MANY = 10
 MAIN_TOKENS = frozenset("article body content entry main post story text".split())
 
 
@@ -86,6 +90,8 @@ class Page:
                 continue
             flush()
             link = False
+            if tag in OUTER:
+                continue
             if m[3]:
                 if any(self.tags[n] == tag for n in stack):
                     while self.tags[stack.pop()] != tag:
@@ -147,8 +153,9 @@ class Page:
         up = np.maximum(np.array(parents), 0)
         return np.column_stack([
             kind, depth, beside, main, above_beside, above_main, np.log1p(own), np.log1p(size),
-            np.array(linked) / np.maximum(size, 1), size / np.array(inside), size / max(total[0], 1),
-            size / np.maximum(np.array(largest, np.float32)[up], 1), np.array(children)[up], place,
+            np.array(linked) / np.maximum(size, 1), size / np.array(inside), np.maximum(size / max(total[0], 1), 0.01),
+            size / np.maximum(np.array(largest, np.float32)[up], 1), np.minimum(np.array(children)[up], MANY),
+            np.minimum(place, MANY),
             np.array(kind)[up],
         ]).astype(np.float32)
 
@@ -203,7 +210,7 @@ def layout(rng: random.Random) -> str:
 
     inserted = ' data-part="beside"'
     body = [f"<h1>{words(2, 14)}</h1>"] if rng.random() < 0.8 else []
-    for _ in range(rng.randint(1, 14)):
+    for _ in range(int(60 ** rng.random())):
         body.append(rng.choices([
             f"<p>{words(1, 250)}</p>", f"<h2>{words(1, 8)}</h2>",
             f"<ul>{''.join(f'<li>{words(2, 40)}</li>' for _ in range(rng.randint(2, 6)))}</ul>",
@@ -227,7 +234,7 @@ def layout(rng: random.Random) -> str:
            f"{''.join(beside() for _ in range(rng.randint(0, 3)))}{foot}</body></html>"
 
 
-def train(pages: int = 1200, seed: int = 7) -> Forest:
+def train(pages: int = 800, seed: int = 7) -> Forest:
     """Fit the node scorer to ``pages`` laid out training pages."""
     rng = random.Random(seed)
     rows, labels = [], []
