@@ -49,14 +49,11 @@ def coalesce_first(first, second) -> Column:
 def merge_address_lines(line_2, line_3) -> Column:
     """Join two optional address complements with one space.
 
-    A null part counts as '', so ('x', null) gives 'x ' and (null, 'y') gives
-    ' y'; the result is null only when both parts are null.
+    The space is there even when only one part is: ('x', null) gives 'x ' and
+    (null, 'y') gives ' y'.  Without any part there is no address: null.
     """
-    a, b = _col(line_2), _col(line_3)
-    return F.when(
-        a.isNotNull() | b.isNotNull(),
-        F.concat_ws(" ", F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))),
-    )
+    parts = [_col(line_2), _col(line_3)]
+    return F.when(F.coalesce(*parts).isNotNull(), F.array_join(F.array(*parts), " ", null_replacement=""))
 
 
 def ascii_lower(c) -> Column:
@@ -89,6 +86,19 @@ def web_key(c) -> Column:
     return F.when(x != "", x)
 
 
+def json_array_size(c) -> Column:
+    """Elements of a text that is one whole, strictly valid JSON array, else null.
+
+    In brackets, a text is one element only when nothing precedes or follows
+    its value; the strict parser rejects what the lenient ones let pass, such
+    as single quotes and raw control characters inside strings.
+    """
+    text = _col(c)
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    whole = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    return F.when(whole, F.json_array_length(text))
+
+
 def blank_to_null(c) -> Column:
     """'' becomes null, as it does when a value is stored as a folder name."""
     x = _col(c)

@@ -33,13 +33,12 @@ def key_counts_and_repeats(df: DataFrame, keys: list[str]) -> tuple[DataFrame, D
     """
     from functools import reduce
 
-    from brewlake.operators.joins import broadcast_if_small
 
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     repeated = counts.where(F.col("n") > 1).select(
         *[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_repeated"))
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    flagged = df.join(broadcast_if_small(repeated), cond, "left") \
+    flagged = df.join(repeated, cond, "left") \
         .drop(*[f"_r_{k}" for k in keys])
     once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
     many = flagged.where(F.col("_repeated").isNotNull()).drop("_repeated")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlake.operators.joins import broadcast_if_small
 
 DATE = "snapshot_date"
 
@@ -33,7 +32,7 @@ def with_next(rows: DataFrame, pairs: DataFrame, date_col: str = DATE) -> DataFr
     """Rows of each date P re-dated to D, the date whose predecessor P is."""
     shift = pairs.where(F.col("previous_date").isNotNull()).select(
         F.col(date_col).alias("_next"), F.col("previous_date").alias(date_col))
-    moved = rows.join(broadcast_if_small(shift), date_col)
+    moved = rows.join(shift, date_col)
     return moved.drop(date_col).withColumnRenamed("_next", date_col)
 
 
@@ -66,7 +65,7 @@ def paired_single_contents(df: DataFrame, columns: list[str], date_col: str = DA
     before = with_next(single.withColumnRenamed("c", "before"), pairs, date_col)
     joined = now.join(before, [date_col, "id"])
     named = pairs.where(F.col("previous_date").isNotNull())
-    return joined.join(broadcast_if_small(named), date_col)
+    return joined.join(named, date_col)
 
 
 def diff_snapshots(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:
@@ -90,7 +89,7 @@ def diff_snapshots(df: DataFrame, columns: list[str], date_col: str = DATE) -> D
     change = (F.when(F.col("sides") == 1, "added").when(F.col("sides") == 2, "removed")
               .when(F.col("one_sided") > 0, "changed"))
     named = pairs.where(F.col("previous_date").isNotNull())
-    out = per_id.join(broadcast_if_small(named), date_col)
+    out = per_id.join(named, date_col)
     return out.select(date_col, "previous_date", "id", change.alias("change")) \
         .where(F.col("change").isNotNull())
 

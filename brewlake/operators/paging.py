@@ -22,9 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.values import to_coordinate
-from brewlake.operators.joins import broadcast_if_small
+from brewlake.functions.values import json_array_size, to_coordinate
 from brewlake.schemas import BODY_JSON, COORDINATES, RECORD_FIELDS, RECORD_JSON
+from brewlake.sources.tables import stored
 
 FEED = ["run_date", "feed"]
 PAGE = ["run_date", "feed", "page"]
@@ -32,10 +32,13 @@ PAGE = ["run_date", "feed", "page"]
 FINAL_ORDER = ["attempt", "fetched_at", "fetch_id"]
 
 
-def request_outcomes(envelopes: DataFrame) -> DataFrame:
+def request_outcomes(envelopes: DataFrame, bodies: bool = True) -> DataFrame:
     """One light row per landed request: keys, status, timing and the number of
-    elements of a status-200 body (null when the body is not a JSON array)."""
-    elements = F.when(F.col("status") == 200, F.json_array_length("body"))
+    elements of a status-200 body (null when the body is not a JSON array).
+
+    Without ``bodies`` the elements are not counted and no body is read.
+    """
+    elements = F.when(F.col("status") == 200, json_array_size("body")) if bodies else F.lit(None)
     return envelopes.select(
         "fetch_id", *PAGE, "attempt", "status", "fetched_at", "elapsed_ms",
         elements.cast("long").alias("elements"),
@@ -112,12 +115,20 @@ def chosen_pages(finals: DataFrame, stops: DataFrame) -> DataFrame:
 def chosen_envelopes(envelopes: DataFrame, chosen: DataFrame) -> DataFrame:
     """One envelope per chosen request, body included.
 
-    The chosen side has one row per page, so it is broadcast when its size
-    allows and the envelopes are not shuffled for the join; copies of an
-    envelope are then removed by fetch_id.
+    ``chosen`` has (fetch_id, copies).  It is stored first, so the planner
+    knows its size and broadcasts it when it is small; then no body is
+    shuffled, except those of the few requests that were landed more than once.
     """
-    picked = envelopes.join(broadcast_if_small(chosen), "fetch_id", "left_semi")
-    return picked.dropDuplicates(["fetch_id"])
+    chosen = stored(chosen, "chosen-requests")
+    once, repeated = (envelopes.join(chosen.where(c), "fetch_id", "left_semi")
+                      for c in (F.col("copies") == 1, F.col("copies") > 1))
+    return once.unionByName(repeated.dropDuplicates(["fetch_id"]))
+
+
+def with_copies(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(fetch_id, copies): how often each of the ``requests`` was landed."""
+    return outcomes.join(requests.select("fetch_id"), "fetch_id", "left_semi") \
+        .groupBy("fetch_id").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def parse_body(body="body"):
@@ -154,26 +165,21 @@ def body_elements(picked: DataFrame) -> DataFrame:
 class PagePlan:
     """The paging rules applied once to a set of envelopes.
 
-    The light final-response table is persisted because the stop pages, the
-    chosen pages and the reports all read it; it has one small row per page.
+    Bodies are read once, to count their elements.  The light rows this gives
+    are stored, and stop pages, chosen pages and reports all start from them.
     """
 
     def __init__(self, envelopes: DataFrame):
         self.envelopes = envelopes
-        self.outcomes = request_outcomes(envelopes)
-        self.finals = final_outcomes(self.outcomes).persist()
-        self.stops = feed_stops(self.finals).persist()
+        self.outcomes = stored(request_outcomes(envelopes), "request-outcomes")
+        self.finals = final_outcomes(self.outcomes)
+        self.stops = stored(feed_stops(self.finals), "feed-stops")
 
     def chosen(self) -> DataFrame:
-        return chosen_pages(self.finals, self.stops)
+        return with_copies(chosen_pages(self.finals, self.stops), self.outcomes)
 
     def picked(self) -> DataFrame:
         return chosen_envelopes(self.envelopes, self.chosen())
 
     def records(self) -> DataFrame:
         return records_from_envelopes(self.picked())
-
-    def release(self) -> None:
-        """Drop the persisted tables once everything that reads them is written."""
-        self.finals.unpersist()
-        self.stops.unpersist()

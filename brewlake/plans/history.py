@@ -11,7 +11,6 @@ from brewlake.operators.history import (
     DATE, date_pairs, diff_snapshots, history_versions, latest_records,
     merge_history, paired_single_contents, with_next,
 )
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.quality import key_report
 from brewlake.operators.transforms import silver_rows
 from brewlake.plans.ingest import (
@@ -58,7 +57,7 @@ def gold_per_passing_date(bronze: DataFrame) -> DataFrame:
     and region as null applied directly, for reports that only need counts.
     """
     report = key_report(bronze, by=[DATE]).where(F.col("verdict") == "ok").select(DATE)
-    passing = bronze.join(broadcast_if_small(report), DATE, "left_semi")
+    passing = bronze.join(report, DATE, "left_semi")
     silver = silver_rows(passing, dedup=False, keep=[DATE])
     silver = silver.withColumn("country", blank_to_null("country")) \
         .withColumn("region", blank_to_null("region"))
@@ -77,7 +76,7 @@ def gold_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("count_now").cast("long").alias("count_now"),
         F.sum("count_before").cast("long").alias("count_before"))
     named = pairs.where(F.col("previous_date").isNotNull())
-    out = both.join(broadcast_if_small(named), DATE)
+    out = both.join(named, DATE)
     return out.select(DATE, "previous_date", *GOLD_KEYS, "count_now", "count_before",
                       (F.col("count_now") - F.col("count_before")).alias("delta"))
 
@@ -175,7 +174,7 @@ def brewery_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     # Gaps count the present dates of the whole table, whatever their ids.
     dates = table.select(DATE).distinct()
     index = dates.select(DATE, F.row_number().over(Window.orderBy(DATE)).alias("ix"))
-    seen = bronze.select("id", DATE).distinct().join(broadcast_if_small(index), DATE)
+    seen = bronze.select("id", DATE).distinct().join(index, DATE)
     out = seen.groupBy("id").agg(
         F.min(DATE).alias("first_seen"), F.max(DATE).alias("last_seen"),
         F.count(F.lit(1)).alias("days_present"),
@@ -201,7 +200,7 @@ def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col("side") == 1).alias("opened"),
             F.count_if(F.col("side") == 2).alias("closed"))
     named = pairs.where(F.col("previous_date").isNotNull()).select(DATE)
-    return per_country.join(broadcast_if_small(named), DATE, "left_semi") \
+    return per_country.join(named, DATE, "left_semi") \
         .where((F.col("opened") + F.col("closed")) > 0)
 
 

@@ -23,7 +23,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.schemas import DOCUMENTED_TYPES
 from brewlake.sources import tables
 
@@ -87,7 +86,7 @@ def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel | None)
     else from the model.  ``method`` tells which.  Without a model (nothing
     to train on) the remaining rows keep a null prediction."""
     ids = targets.where(F.col("id").isNotNull()).select("id").distinct()
-    known = (labelled(history).join(broadcast_if_small(ids), "id", "left_semi")
+    known = (labelled(history).join(ids, "id", "left_semi")
              .groupBy("id").agg(F.max(F.struct(DATE, "label_text")).alias("k")))
     joined = targets.join(known, "id", "left")
     from_history = joined.where(F.col("k").isNotNull()).select(
@@ -105,13 +104,17 @@ def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel | None)
 
 
 def impute_brewery_type(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted type for every record of the latest snapshot that has none."""
+    """A predicted type for every record of any snapshot that has none.
+
+    The model learns from each brewery's newest typed record, so a brewery
+    present on many days weighs no more than others.
+    """
     bronze = tables.bronze(spark, folder)
-    day = tables.latest_date(bronze)
-    rows = bronze.where(F.col(DATE) == F.lit(day))
-    train = labelled(rows)
+    typed = labelled(bronze)
+    newest = F.max_by(F.struct(*typed.columns), DATE).alias("r")
+    train = typed.groupBy("id").agg(newest).select("r.*")
     # A model needs at least two types to tell apart.
     model = type_model(train) if train.select("label_text").distinct().limit(2).count() == 2 else None
-    out = fill_types(bronze.where(F.col(DATE) <= F.lit(day)), unlabelled(rows), model)
-    return out.select("id", "name", "country", "brewery_type", "predicted_type", "method",
+    out = fill_types(bronze, unlabelled(bronze), model)
+    return out.select(DATE, "id", "name", "country", "brewery_type", "predicted_type", "method",
                       "confidence")

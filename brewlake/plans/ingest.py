@@ -17,6 +17,7 @@ from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
 from brewlake.sources.layers import empty, read_dates, write_dates
+from brewlake.sources.tables import stored
 
 FEED_REPORT = T.StructType([
     T.StructField("run_date", T.DateType()), T.StructField("feed", T.StringType()),
@@ -32,18 +33,22 @@ class Ingest:
     feeds: DataFrame
 
 
-def ingest_pages(spark: SparkSession, envelopes: DataFrame, bronze_root: str) -> Ingest:
+def ingest_pages(spark: SparkSession, envelopes: DataFrame, bronze_root: str, days=()) -> Ingest:
     """Land the records of every feed that ends well into bronze.
 
-    One folder per run date is written, replacing only the dates present;
-    feeds that end badly publish nothing.  The feed report, with the stop
+    One folder per run date is written.  The run dates of the envelopes and
+    those in ``days`` are replaced, also when they give no records any more;
+    other dates stay.  Feeds that end badly publish nothing.  The feed report, with the stop
     page and status of every feed, is stored beside bronze so that bad feeds
     are visible without re-reading the envelopes.
     """
     plan = PagePlan(envelopes)
-    write_dates(plan.records(), bronze_root, "run_date")
-    write_dates(plan.stops, f"{bronze_root}_feed_report", "run_date")
-    plan.release()
+    # One row per run date: whether any of its feeds publishes records.
+    publishes = F.bool_or((F.col("verdict") == "ok") & (F.col("records") > 0))
+    found = {r[0]: r[1] for r in plan.stops.groupBy("run_date").agg(publishes).collect()}
+    write_dates(plan.records(), bronze_root, "run_date",
+                [d for d in {*found, *days} if d is not None and not found.get(d)])
+    write_dates(plan.stops, f"{bronze_root}_feed_report", "run_date", set(days) - set(found))
     records = read_dates(spark, bronze_root, INGESTED, "run_date")
     feeds = read_dates(spark, f"{bronze_root}_feed_report", FEED_REPORT, "run_date")
     return Ingest(records, feeds)
@@ -88,7 +93,7 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     started = runlog.now()
     try:
         day_pages = envelopes.where(F.col("run_date") == F.lit(run_date))
-        ingest = ingest_pages(spark, day_pages, store.bronze)
+        ingest = ingest_pages(spark, day_pages, store.bronze, [run_date])
     except Exception as err:
         failed("bronze", started, err)
         raise
@@ -171,7 +176,9 @@ def layers_for_dates(spark: SparkSession, bronze_all: DataFrame, store: LayerSto
     if gold and good:
         silver = read_dates(spark, store.silver, with_date(SILVER, date_col), date_col) \
             .where(F.col(date_col).isin(*good))
-        write_dates(count_by_type_location(silver, by=[date_col]), store.gold, date_col)
+        counts = stored(count_by_type_location(silver, by=[date_col]), "gold-counts")
+        counted = {r[0] for r in counts.select(date_col).distinct().collect()}
+        write_dates(counts, store.gold, date_col, set(good) - counted)
     return good, bad
 
 

@@ -163,8 +163,12 @@ def gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
         F.grouping_id("country", "region", "brewery_type").alias("gid"),
     )
     level = (F.when(F.col("gid") == 0, "type_location").when(F.col("gid") == 1, "location")
-             .when(F.col("gid") == 3, "country").otherwise("total"))
-    return rolled.select(level.alias("level"), *GOLD_KEYS, "brewery_count")
+             .otherwise("country"))
+    found = rolled.where(F.col("gid") != 7).select(level.alias("level"), *GOLD_KEYS, "brewery_count")
+    # Counted apart, so an empty silver has its total of zero too.
+    nothing = [F.lit(None).cast("string").alias(c) for c in GOLD_KEYS]
+    total = silver.agg(F.count("id").alias("brewery_count")).select(F.lit("total").alias("level"), *nothing, "brewery_count")
+    return found.unionByName(total)
 
 
 def breweries_per_country(spark: SparkSession, folder: str) -> DataFrame:

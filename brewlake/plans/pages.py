@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.operators.paging import (
-    FEED, PAGE, PagePlan, body_elements, distinct_requests, final_outcomes,
-    request_outcomes,
+    FEED, PAGE, PagePlan, body_elements, chosen_envelopes, distinct_requests, final_outcomes,
+    request_outcomes, with_copies,
 )
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.schemas import RECORD_FIELDS
 from brewlake.sources import tables
 
@@ -27,17 +26,16 @@ def effective_pages(spark: SparkSession, folder: str) -> DataFrame:
     aggregate.
     """
     envelopes = tables.pages(spark, folder)
-    finals = final_outcomes(request_outcomes(envelopes)).select("fetch_id")
+    outcomes = request_outcomes(envelopes, bodies=False)
+    finals = with_copies(final_outcomes(outcomes), outcomes)
     plan_cols = ["run_date", "feed", "page", "fetch_id", "attempt", "status",
                  "fetched_at", "elapsed_ms", "body"]
-    picked = envelopes.join(broadcast_if_small(finals), "fetch_id", "left_semi") \
-        .dropDuplicates(["fetch_id"])
-    return picked.select(*plan_cols)
+    return chosen_envelopes(envelopes, finals).select(*plan_cols)
 
 
 def page_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Requests, failures, retried pages and request time per run date and feed."""
-    requests = distinct_requests(request_outcomes(tables.pages(spark, folder)))
+    requests = distinct_requests(request_outcomes(tables.pages(spark, folder), bodies=False))
     per_page = requests.groupBy(*PAGE).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") != 200).alias("failed"),
@@ -61,7 +59,7 @@ QUANTILE_ACCURACY = 10_000
 
 def page_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50, p95 and p99 request time per run date, successful requests."""
-    ok = distinct_requests(request_outcomes(tables.pages(spark, folder))) \
+    ok = distinct_requests(request_outcomes(tables.pages(spark, folder), bodies=False)) \
         .where(F.col("status") == 200)
     q = F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     out = ok.groupBy("run_date").agg(F.count(F.lit(1)).alias("requests"), q.alias("q"))
@@ -110,7 +108,7 @@ def late_page_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     Dates and hours are taken from epoch seconds, so the result is in UTC
     whatever the session time zone.
     """
-    finals = final_outcomes(request_outcomes(tables.pages(spark, folder)))
+    finals = final_outcomes(request_outcomes(tables.pages(spark, folder), bodies=False))
     seconds = F.unix_seconds("fetched_at") - F.unix_date("run_date").cast("long") * 86400
     late = finals.where(seconds >= 86400)
     return late.select(*PAGE, "fetched_at", "status",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.values import is_numeric_text, postal_shape, trim_space
 from brewlake.operators.aggregates import key_counts_and_repeats
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.quality import key_report
 from brewlake.schemas import BRONZE_TEXT_COLUMNS
 from brewlake.session import fresh_dir
@@ -66,7 +65,7 @@ def tag_key_rule(bronze: DataFrame) -> DataFrame:
     repeated = (bronze.where(F.col("id").isNotNull()).groupBy(DATE, "id")
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select(DATE, "id", F.lit("repeated_id").alias("_repeated")))
-    tagged = bronze.join(broadcast_if_small(repeated), [DATE, "id"], "left")
+    tagged = bronze.join(repeated, [DATE, "id"], "left")
     reason = F.when(F.col("id").isNull(), "null_id").otherwise(F.col("_repeated"))
     return tagged.withColumn("reason", reason).drop("_repeated").select(*bronze.columns, "reason")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.operators.history import DATE, date_pairs, with_next
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.paging import FEED, PagePlan
 from brewlake.plans.history import gold_per_passing_date
 from brewlake.sources import tables
@@ -44,7 +43,7 @@ def silver_location_drift(spark: SparkSession, folder: str) -> DataFrame:
     sides = now.unionByName(before).groupBy(DATE, "country", "region").agg(
         F.bit_or("side").alias("sides"), F.sum("n").cast("long").alias("breweries"))
     named = pairs.where(F.col("previous_date").isNotNull())
-    moved = sides.where(F.col("sides") != 3).join(broadcast_if_small(named), DATE)
+    moved = sides.where(F.col("sides") != 3).join(named, DATE)
     change = F.when(F.col("sides") == 1, "appeared").otherwise("vanished")
     return moved.select(DATE, "previous_date", "country", "region", change.alias("change"),
                         "breweries")

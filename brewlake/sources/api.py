@@ -17,6 +17,7 @@ be re-paged (and tested) without a network.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import time
 import urllib.error
 import urllib.request
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.operators.paging import FEED, PagePlan
+from brewlake.operators.paging import FEED, PagePlan, final_outcomes, is_data, request_outcomes
 from brewlake.schemas import ENVELOPE
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -65,11 +66,10 @@ class HttpPages:
             return 599, None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
         for batch in batches:
-            out = {name: [] for name in ENVELOPE.fieldNames()}
             for req in batch.to_pylist():
+                # One page at a time, so a task never holds more than its tries.
+                out = {name: [] for name in ENVELOPE.fieldNames()}
                 url = self.url.format(feed=req["feed"], page=req["page"],
                                       per_page=self.per_page, run_date=req["run_date"])
                 for attempt in range(1, self.attempts + 1):
@@ -78,7 +78,8 @@ class HttpPages:
                     elapsed = int((time.monotonic() - started) * 1000)
                     fetched = dt.datetime.now(dt.timezone.utc)
                     key = f"{req['run_date']}|{req['feed']}|{req['page']}|{attempt}|{fetched.isoformat()}"
-                    out["fetch_id"].append(xxhash.xxh64_intdigest(key) & 0x7FFFFFFFFFFFFFFF)
+                    digest = hashlib.blake2b(key.encode(), digest_size=8).digest()
+                    out["fetch_id"].append(int.from_bytes(digest) >> 1)
                     out["run_date"].append(req["run_date"])
                     out["feed"].append(req["feed"])
                     out["page"].append(req["page"])
@@ -90,7 +91,7 @@ class HttpPages:
                     if status == 200:
                         break
                     time.sleep(self.backoff * attempt)
-            yield pa.RecordBatch.from_pydict(out, schema=_ARROW_ENVELOPE)
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_ENVELOPE)
 
 
 _ARROW_ENVELOPE = pa.schema([
@@ -120,39 +121,34 @@ def replay(recorded: DataFrame) -> Fetcher:
 
 
 def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing: str,
-                wave_pages: int = 8, max_pages: int = 100_000,
+                wave_pages: int = 8, max_pages: int | None = None,
                 request_partitions: int | None = None) -> DataFrame:
     """Page every (run_date, feed) of ``feeds`` until its stop page is found.
 
-    Each wave lands its envelopes under ``<landing>/wave=<n>`` before the
-    stop pages are computed, so no page is ever fetched twice by a rerun of
-    the rules.  Returns the landed envelopes with their wave number.
-    Raises when a feed is still open after ``max_pages`` pages.
+    Each wave lands its envelopes under ``<landing>/wave=<n>`` before anything
+    is parsed, so no page is ever fetched twice by a rerun of the rules.  A
+    feed stays open while every page of its newest wave holds data; earlier
+    waves are not read again.  Returns the landed envelopes with their wave
+    number.  With ``max_pages``, raises when a feed is longer than that.
     """
-    open_feeds = feeds.select(*FEED).distinct()
+    pending = feeds.select(*FEED).distinct()
     parts = request_partitions or spark.sparkContext.defaultParallelism
     first, wave = 1, 0
     while True:
         # The open feeds are one small row each; their list drives the next wave.
-        pending = [tuple(r) for r in open_feeds.collect()]
-        if not pending:
+        pending = spark.createDataFrame(pending.collect(), "run_date date, feed string")
+        if pending.isEmpty():
             break
-        if first > max_pages:
-            raise RuntimeError(f"{len(pending)} feeds still open after {max_pages} pages")
+        if max_pages and first > max_pages:
+            raise RuntimeError(f"feeds still open after {max_pages} pages")
         last = first + wave_pages - 1
-        pending_df = spark.createDataFrame(pending, "run_date date, feed string")
-        requests = pending_df.select(
-            *FEED, F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))
-            .alias("page")).repartition(parts)
-        fetch(requests).select(*ENVELOPE.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{landing}/wave={wave}")
-        landed = spark.read.schema(ENVELOPE).parquet(*[f"{landing}/wave={w}" for w in range(wave + 1)])
-        plan = PagePlan(landed.join(F.broadcast(pending_df), FEED, "left_semi"))
-        # A stop page past the fetched range means every fetched page held data.
-        open_feeds = spark.createDataFrame(
-            plan.stops.where(F.col("stop_page") > last).select(*FEED).collect(),
-            "run_date date, feed string")
-        plan.release()
+        pages = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+        requests = pending.select(*FEED, F.explode(pages).alias("page")).repartition(parts)
+        path = f"{landing}/wave={wave}"
+        fetch(requests).select(*ENVELOPE.fieldNames()).write.mode("overwrite").parquet(path)
+        finals = final_outcomes(request_outcomes(spark.read.schema(ENVELOPE).parquet(path)))
+        pending = finals.where(is_data()).groupBy(*FEED).agg(F.count_distinct("page").alias("n")) \
+            .where(F.col("n") == wave_pages).select(*FEED)
         first, wave = last + 1, wave + 1
     landed_schema = T.StructType(ENVELOPE.fields + [T.StructField("wave", T.IntegerType())])
     if wave == 0:

@@ -35,8 +35,14 @@ def write_date(df: DataFrame, root: str, day, date_col: str = "snapshot_date",
     return path
 
 
-def write_dates(df: DataFrame, root: str, date_col: str = "snapshot_date") -> str:
-    """Write many dates in one job, replacing exactly the dates present in ``df``."""
+def write_dates(df: DataFrame, root: str, date_col: str = "snapshot_date", without_rows=()) -> str:
+    """Write many dates in one job, replacing exactly the dates present in ``df``.
+
+    ``without_rows`` are dates that were processed too but gave no rows; what
+    an earlier run stored for them is replaced by an empty folder.
+    """
+    for day in without_rows:
+        write_date(df.drop(date_col).limit(0), root, day, date_col)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_col).parquet(root))
     return root

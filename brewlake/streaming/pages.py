@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.operators.joins import broadcast_if_small
 from brewlake.operators.paging import FEED, PagePlan
 from brewlake.plans.ingest import FEED_REPORT
 from brewlake.schemas import ENVELOPE, INGESTED, RECORD_FIELDS
@@ -73,10 +72,11 @@ class PageIngest:
         touched = spark.createDataFrame(touched_rows, "run_date date, feed string")
         dates = sorted({r["run_date"] for r in touched_rows})
         feeds = sorted({r["feed"] for r in touched_rows})
-        before = self._bronze_ids(spark, touched, dates) if self.directory else None
+        # Only earlier batches: a replay replaces this batch's own files below.
+        before = self._bronze_ids(spark, touched, dates, batch_id) if self.directory else None
         envelopes = (self.landing.read(spark)
                      .where(F.col("run_date").isin(*dates) & F.col("feed").isin(*feeds))
-                     .join(F.broadcast(touched), FEED, "left_semi").drop(BATCH))
+                     .join(touched, FEED, "left_semi").drop(BATCH))
         plan = PagePlan(envelopes)
         self.feeds.write(plan.stops, batch_id)
         self.bronze.write(plan.records(), batch_id)
@@ -84,7 +84,6 @@ class PageIngest:
             self._update_gold(spark, dates, batch_id)
         if self.directory is not None:
             self._update_directory(spark, touched, dates, before, batch_id)
-        plan.release()
 
     # -- published state ---------------------------------------------------
 
@@ -92,12 +91,12 @@ class PageIngest:
         """The published bronze records: latest verdict per feed, ended well."""
         status = self.feeds.latest(spark, FEED).where(F.col("verdict") == "ok") \
             .select(*FEED, BATCH)
-        rows = self.bronze.read(spark).join(broadcast_if_small(status), FEED + [BATCH], "left_semi")
+        rows = self.bronze.read(spark).join(status, FEED + [BATCH], "left_semi")
         return rows.select(*INGESTED.fieldNames())
 
     def gold_counts(self, spark: SparkSession) -> DataFrame:
         latest_dates = self.gold_dates.latest(spark, ["run_date"]).select("run_date", BATCH)
-        rows = self.gold.read(spark).join(broadcast_if_small(latest_dates),
+        rows = self.gold.read(spark).join(latest_dates,
                                           ["run_date", BATCH], "left_semi")
         return rows.select(*GOLD_COUNTS.fieldNames())
 
@@ -118,17 +117,17 @@ class PageIngest:
         self.gold.write(counts, batch_id)
         self.gold_dates.write(spark.createDataFrame([(d,) for d in dates], GOLD_DATES), batch_id)
 
-    def _bronze_ids(self, spark, touched, dates):
-        """Ids of every record version written so far for the touched feeds."""
-        rows = self.bronze.read(spark).where(F.col("run_date").isin(*dates))
-        return rows.join(F.broadcast(touched), FEED, "left_semi").select("id")
+    def _bronze_ids(self, spark, touched, dates, until):
+        """Ids of every record version written for the touched feeds before batch ``until``."""
+        rows = self.bronze.read(spark).where(F.col("run_date").isin(*dates) & (F.col(BATCH) < until))
+        return rows.join(touched, FEED, "left_semi").select("id")
 
     def _update_directory(self, spark, touched, dates, before, batch_id):
         """Re-derive the directory rows of every id the touched feeds mention."""
-        now = self._bronze_ids(spark, touched, dates)
+        now = self._bronze_ids(spark, touched, dates, batch_id + 1)
         affected = before.unionByName(now).where(F.col("id").isNotNull()).distinct()
         recs = self.records(spark).where(F.col("id").isNotNull()) \
-            .join(broadcast_if_small(affected), "id", "left_semi")
+            .join(affected, "id", "left_semi")
         cols = RECORD_FIELDS[1:]
         per_day = recs.groupBy("id", "run_date").agg(
             F.count(F.lit(1)).alias("n"), F.max(F.struct(*cols)).alias("r"))
