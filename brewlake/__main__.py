@@ -4,10 +4,12 @@ Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (replacing that path).  ``--list`` prints the job names.
 
 The daily refresh of a lake:
-``python -m brewlake refresh --pages PATH --root LAKE --date YYYY-MM-DD``
-ingests that run date's envelopes into ``LAKE/bronze``, then builds
-``LAKE/silver`` and ``LAKE/gold`` for the date, stopping at the first
-failing layer (exit code 2 when the id gate fails).
+``python -m brewlake refresh --url URL --root LAKE --date YYYY-MM-DD``
+fetches every page of the API, lands the responses, and builds ``LAKE/bronze``,
+``LAKE/silver`` and ``LAKE/gold`` for the date, stopping at the first failing
+layer (exit code 2 when the id gate fails, 3 when a feed does not end well).
+``URL`` may hold ``{page}``, ``{per_page}``, ``{feed}`` and ``{run_date}``.
+With ``--pages PATH`` instead of ``--url`` it starts from landed envelopes.
 """
 
 from __future__ import annotations
@@ -25,19 +27,32 @@ def refresh(argv: list[str]) -> int:
     import datetime as dt
 
     from brewlake.operators.quality import IdGateError
-    from brewlake.plans.ingest import daily_refresh_for
+    from brewlake.plans.ingest import FeedError, daily_refresh_for, refresh_from_api
     from brewlake.plans.layers import LayerStore
     from brewlake.schemas import ENVELOPE
+    from brewlake.session import ensure_checkpoint_dir
+    from brewlake.sources.api import HttpPages, http_fetcher
 
     parser = argparse.ArgumentParser(prog="brewlake refresh")
-    parser.add_argument("--pages", required=True, help="landed page envelopes (Parquet)")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", help="address of the API's pages, with {page}")
+    source.add_argument("--pages", help="landed page envelopes (Parquet)")
+    parser.add_argument("--feeds", default="directory", help="comma-separated feeds to page, with --url")
     parser.add_argument("--root", required=True, help="lake root holding bronze, silver, gold")
     parser.add_argument("--date", required=True, type=dt.date.fromisoformat, help="run date")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"brewlake-refresh-{args.date}").getOrCreate()
-    envelopes = spark.read.schema(ENVELOPE).parquet(args.pages)
+    ensure_checkpoint_dir(spark, f"{args.root.rstrip('/')}/_checkpoints")
+    store = LayerStore.under(args.root, "run_date")
     try:
-        gold = daily_refresh_for(spark, envelopes, LayerStore.under(args.root, "run_date"), args.date)
+        if args.url:
+            gold = refresh_from_api(spark, http_fetcher(HttpPages(args.url)), store, args.date,
+                                    tuple(args.feeds.split(",")))
+        else:
+            gold = daily_refresh_for(spark, spark.read.schema(ENVELOPE).parquet(args.pages), store, args.date)
+    except FeedError as err:
+        print(f"nothing published for {args.date}: {err}", file=sys.stderr)
+        return 3
     except IdGateError as err:
         print(f"gate failed for {args.date}: {err}", file=sys.stderr)
         return 2

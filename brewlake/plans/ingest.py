@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ from brewlake.operators.aggregates import count_by_type_location
 from brewlake.schemas import GOLD, INGESTED, KEY_REPORT, SILVER, with_date
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
+from brewlake.sources.api import Fetcher, fetch_waves
 from brewlake.sources.layers import empty, read_dates, write_dates
 from brewlake.sources.tables import stored
 
@@ -118,6 +120,28 @@ def daily_refresh_for(spark: SparkSession, envelopes: DataFrame, store: LayerSto
     return gold
 
 
+class FeedError(RuntimeError):
+    """A feed did not end with an empty page after data pages only."""
+
+
+def refresh_from_api(spark: SparkSession, fetch: Fetcher, store: LayerStore, run_date,
+                     feeds: tuple[str, ...] = ("directory",), wave_pages: int = 8) -> DataFrame:
+    """One day from the API to gold: land every page, then build the layers.
+
+    ``fetch`` answers page requests, see :mod:`brewlake.sources.api`.  The
+    responses are landed beside bronze before anything is parsed, each try in
+    its own folder.  Raises :class:`FeedError`, and publishes nothing, when a
+    page before a feed's end is no JSON array or has a status other than 200.
+    """
+    wanted = spark.createDataFrame([(run_date, f) for f in feeds], "run_date date, feed string")
+    landing = f"{store.bronze}_landing/run_date={run_date}/try={uuid.uuid4().hex[:12]}"
+    envelopes = fetch_waves(spark, wanted, fetch, landing, wave_pages).drop("wave")
+    bad = PagePlan(envelopes).stops.where(F.col("verdict") != "ok").first()
+    if bad:
+        raise FeedError(f"feed {bad['feed']} stopped at page {bad['stop_page']} with status {bad['stop_status']}")
+    return daily_refresh_for(spark, envelopes, store, run_date)
+
+
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The refresh of the earliest fetched run date; no rows if its gate fails."""
     envelopes = tables.pages(spark, folder)

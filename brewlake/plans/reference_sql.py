@@ -606,3 +606,7 @@ SELECT id, d AS last_seen, arg_max(source, source) AS source
 FROM dated GROUP BY id, d
 QUALIFY d = max(d) OVER (PARTITION BY id)
 """
+
+FEED_BODY_SIZE_TREND_SQL = PAGING_BASE_SQL + sql_text("feed_body_size_trend")
+
+RUN_AUDIT_SQL = PAGING_BASE_SQL + sql_text("run_audit")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brewlake.operators.paging import PagePlan
+from brewlake.operators.quality import key_report
 from brewlake.sources import tables
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -81,3 +83,37 @@ def layer_latency_trend(spark: SparkSession, folder: str) -> DataFrame:
         "run_date", "layer", "tries", "succeeded_at", "minutes_to_success",
         previous.alias("previous_minutes"),
         (F.col("minutes_to_success") - previous).alias("change_minutes"))
+
+
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the task log agrees with the data, for every date in either.
+
+    A date's data are the records its pages publish, else its landed snapshot.
+    ``finding`` names the first problem: data missing after a successful load,
+    data no load confirms, layers published despite a failed id gate, or a
+    passing date without gold.
+    """
+    runs, bronze = tables.layer_runs(spark, folder), tables.bronze(spark, folder)
+    envelopes = tables.pages(spark, folder)
+    fetched = key_report(PagePlan(envelopes).records(), by=["run_date"]).withColumn("fetched", F.lit(1))
+    landed = key_report(bronze.withColumnRenamed("snapshot_date", "run_date"), by=["run_date"]) \
+        .withColumn("fetched", F.lit(0))
+    data = fetched.unionByName(landed).groupBy("run_date").agg(
+        F.max(F.struct("fetched", "total_rows", "verdict")).alias("d"))
+    last = F.struct("try_number", "started_at", "run_id", "state")
+    states = runs.groupBy("run_date").agg(*[
+        F.max(F.when(F.col("layer") == layer, last))["state"].alias(f"{layer}_state") for layer in LAYERS])
+    days = runs.select("run_date").union(envelopes.select("run_date")).union(bronze.select("snapshot_date")).distinct()
+    found = days.join(data, "run_date", "left").join(states, "run_date", "left").select(
+        "run_date", F.coalesce("d.total_rows", F.lit(0)).cast("long").alias("bronze_rows"),
+        F.when(F.col("d.verdict") == "ok", "passed").when(F.col("d.verdict").isNotNull(), "failed").alias("gate"),
+        *[f"{layer}_state" for layer in LAYERS])
+
+    def done(layer: str) -> Column:
+        return F.coalesce(F.col(f"{layer}_state") == "success", F.lit(False))
+
+    return found.withColumn("finding", F.when(done("bronze") & (F.col("bronze_rows") == 0), "missing_data")
+                            .when((F.col("bronze_rows") > 0) & ~done("bronze"), "unconfirmed_data")
+                            .when((F.col("gate") == "failed") & (done("silver") | done("gold")), "published_despite_gate")
+                            .when((F.col("gate") == "passed") & ~done("gold"), "unpublished")
+                            .otherwise("consistent"))

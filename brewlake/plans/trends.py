@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brewlake.functions.values import json_array_size
 from brewlake.operators.history import DATE, date_pairs, with_next
-from brewlake.operators.paging import FEED, PagePlan
+from brewlake.operators.paging import FEED, FINAL_ORDER, PAGE, PagePlan
 from brewlake.plans.history import gold_per_passing_date
 from brewlake.sources import tables
 
@@ -47,3 +48,26 @@ def silver_location_drift(spark: SparkSession, folder: str) -> DataFrame:
     change = F.when(F.col("sides") == 1, "appeared").otherwise("vanished")
     return moved.select(DATE, "previous_date", "country", "region", change.alias("change"),
                         "breweries")
+
+
+def feed_body_size_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Body bytes and records per page of each feed, next to its previous run date.
+
+    An API that starts to truncate pages shows as fewer bytes or records per
+    page.  Only the final response of a page counts, and pages after a feed's
+    end count too; broken pages have a body that is no whole JSON array.
+    """
+    sized = tables.pages(spark, folder).select(
+        *PAGE, *FINAL_ORDER, "status", F.octet_length("body").alias("bytes"), json_array_size("body").alias("elements"))
+    finals = sized.groupBy(*PAGE).agg(F.max(F.struct(*FINAL_ORDER, "status", "bytes", "elements")).alias("w")) \
+        .select(*FEED, "w.*")
+    data = (F.col("status") == 200) & F.col("bytes").isNotNull() & (F.coalesce("elements", F.lit(1)) > 0)
+    per_feed = finals.groupBy(*FEED).agg(
+        F.count_if(data).alias("pages"), F.count_if(data & F.col("elements").isNull()).alias("broken_pages"),
+        F.coalesce(F.sum(F.when(data, F.col("bytes"))), F.lit(0)).cast("long").alias("body_bytes"),
+        F.coalesce(F.sum(F.when(data, F.col("elements"))), F.lit(0)).cast("long").alias("records"))
+    pages = F.nullif("pages", F.lit(0))
+    rates = per_feed.withColumns({"bytes_per_page": F.col("body_bytes") / pages,
+                                  "records_per_page": F.col("records") / pages})
+    order = Window.partitionBy("feed").orderBy("run_date")
+    return rates.withColumns({f"previous_{c}": F.lag(c).over(order) for c in ("bytes_per_page", "records_per_page")})

@@ -40,8 +40,7 @@ def test_history_and_model_beat_majority_on_held_out_latest_rows(spark, sf01):
 def test_every_untyped_record_gets_a_documented_type(spark, odd):
     out = impute.impute_brewery_type(spark, odd)
     bronze = spark.read.parquet(f"{odd}/bronze_breweries.parquet")
-    day = bronze.agg(F.max(DATE)).first()[0]
-    untyped = bronze.where((F.col(DATE) == day)
-                           & (F.col("brewery_type").isNull() | (F.col("brewery_type") == "")))
+    untyped = bronze.where(F.col("brewery_type").isNull() | (F.col("brewery_type") == ""))
+    assert untyped.select(DATE).distinct().count() > 1
     assert out.count() == untyped.count() > 0
     assert out.where(~F.col("predicted_type").isin(*impute.DOCUMENTED_TYPES)).count() == 0

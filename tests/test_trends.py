@@ -12,6 +12,8 @@ CASES = [
     (trends.feed_record_trend, ref.FEED_RECORD_TREND_SQL),
     (trends.silver_location_drift, ref.SILVER_LOCATION_DRIFT_SQL),
     (runs.layer_latency_trend, ref.LAYER_LATENCY_TREND_SQL),
+    (trends.feed_body_size_trend, ref.FEED_BODY_SIZE_TREND_SQL),
+    (runs.run_audit, ref.RUN_AUDIT_SQL),
 ]
 
 
