@@ -50,8 +50,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labelled rows not held out."""
     docs = read_table(spark, folder, "documents")
-    labels = read_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, read_table(spark, folder, "labels").where(~held_out()))
     return toxicity.score_toxicity(docs.select("doc_id", held_out().alias("held_out"), "text"), model,
                                    threshold=0.3).drop("text")
 

@@ -82,6 +82,10 @@ class ToxicityModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_known": {}, "_inputs": np.zeros((0, 3), np.float32)}
 
+    def forget(self) -> None:
+        """Drop the inputs kept of words seen so far."""
+        self.__dict__.update(self.__getstate__())
+
     def _learn(self, words: list[str]) -> np.ndarray:
         """The word's own evidence, and the greatest and mean evidence of its n-grams."""
         whole, grams, starts = word_codes(words)
@@ -256,6 +260,7 @@ def fit(texts: list[str], labels: list[int], steps: int = 400, seed: int = 5) ->
             chosen = [int(strength.argmax())] + ([] if y[i] else [int(rng.integers(len(cut)))])
             windows.append(cut[chosen])
             targets += [y[i]] * len(chosen)
+        others[k].forget()
     x, aims = np.concatenate(windows), np.array(targets, np.float32)
     groups = [np.flatnonzero(aims == k) for k in (0, 1)]
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
@@ -269,6 +274,7 @@ def fit(texts: list[str], labels: list[int], steps: int = 400, seed: int = 5) ->
     odds = np.zeros(len(y))
     for k in range(FOLDS):
         odds[fold == k] = others[k].strongest(split[i] for i in np.flatnonzero(fold == k))
+        others[k].forget()
     w["scale"] = _calibrated(odds, y)
     return evidence(np.arange(len(y)))
 
@@ -284,20 +290,22 @@ def _calibrated(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([max(at[0], 0.05), at[1]], np.float32)
 
 
-def train(labelled: DataFrame, per_label: int = 3000, longest: int = 50_000, doc_id: str = "doc_id",
-          text: str = "text", label: str = "toxic") -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000, longest: int = 50_000,
+          doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit a model to about ``per_label`` rows of each label, spread by a hash of the id.
 
-    Rows with texts of over ``longest`` characters and rows without text or
-    label teach nothing.
+    The ids are drawn from ``labels`` first, so only this bounded list meets
+    the documents.  Rows with texts of over ``longest`` characters and rows
+    without id, text or label teach nothing.
     """
-    rows = labelled.where(F.col(label).isin(0, 1) & (F.length(text) <= longest)).select(
-        F.col(label).cast("int").alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(doc_id)).alias("h"))
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    part = F.pmod(F.col("h"), F.lit(1 << 30)) / (1 << 30)
-    share = F.when(F.col("label") == 1, min(1.0, per_label / max(1, counts.get(1, 0)))) \
-        .otherwise(min(1.0, per_label / max(1, counts.get(0, 0))))
-    sample = sorted(tuple(r) for r in rows.where(part < share).select("h", "label", "text").collect())
+    marked = labels.where(F.col(label).isin(0, 1)).select(
+        F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    counts = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    clean, toxic = (min(1.0, per_label / max(1, counts.get(k, 0))) for k in (0, 1))
+    drawn = marked.where(part < F.when(F.col("label") == 1, toxic).otherwise(clean))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.length("text") <= longest)
+    sample = sorted(tuple(r) for r in texts.join(F.broadcast(drawn), "id").select("id", "label", "text").collect())
     return fit([r[2] for r in sample], [r[1] for r in sample])
 
 

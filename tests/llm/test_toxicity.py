@@ -25,7 +25,7 @@ def texts(prose, first: int, n: int) -> list[tuple[int, str, int]]:
 def test_held_out_texts_are_told_apart(spark, documents, prose):
     labelled = spark.createDataFrame([*texts(prose, 0, 600), (None, None, 1), (3, "x", None)],
                                      "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled)
+    model = toxicity.train(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     new = texts(prose, 9000, 200)
     docs = documents([(i, t) for i, t, _ in new] + [(None, None), (1, ""), (1, prose(9, 150000) + " grobbler")])
     found = toxicity.score_toxicity(docs, model).collect()
