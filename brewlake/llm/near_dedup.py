@@ -188,7 +188,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
                             stays.alias("stays")), "near-duplicate-rows")
     keyed = docs.withColumns({ROW_ID: F.col(doc_id), ROW_KEY: text_key(text)})
     once = leaves.where("stays")
-    single = keyed.join(leaves, same_row(keyed, leaves, ROW_ID, ROW_KEY), "left_anti")
+    # The list of rows that leave grows with the table, so it is never broadcast.
+    single = keyed.join(leaves.hint("shuffle_merge"), same_row(keyed, leaves, ROW_ID, ROW_KEY), "left_anti")
     repeated = keyed.join(once, same_row(keyed, once, ROW_ID, ROW_KEY), "left_semi") \
         .dropDuplicates([ROW_ID, ROW_KEY])
     return single.unionByName(repeated).drop(ROW_ID, ROW_KEY)
