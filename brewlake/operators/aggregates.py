@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brewlake.sources.tables import stored
 from brewlake.schemas import GOLD_KEYS
 
 
@@ -38,7 +39,7 @@ def key_counts_and_repeats(df: DataFrame, keys: list[str]) -> tuple[DataFrame, D
     repeated = counts.where(F.col("n") > 1).select(
         *[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_repeated"))
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    flagged = df.join(repeated, cond, "left") \
+    flagged = df.join(stored(repeated, "repeated-keys"), cond, "left") \
         .drop(*[f"_r_{k}" for k in keys])
     once = flagged.where(F.col("_repeated").isNull()).drop("_repeated")
     many = flagged.where(F.col("_repeated").isNotNull()).drop("_repeated")

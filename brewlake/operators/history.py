@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brewlake.sources.tables import stored
+
 
 DATE = "snapshot_date"
 
@@ -21,11 +23,15 @@ def content(columns: list[str]) -> Column:
 
 
 def date_pairs(df: DataFrame, date_col: str = DATE) -> DataFrame:
-    """(date, previous_date) for every present date; previous_date is null for
-    the earliest."""
+    """(date, previous_date, next_date) for every present date, null at the ends.
+
+    The table is stored: it has one row per day, and with its size known the
+    planner broadcasts it instead of shuffling what it is joined with.
+    """
     dates = df.select(date_col).distinct()
     order = Window.orderBy(date_col)
-    return dates.select(date_col, F.lag(date_col).over(order).alias("previous_date"))
+    return stored(dates.select(date_col, F.lag(date_col).over(order).alias("previous_date"),
+                               F.lead(date_col).over(order).alias("next_date")), "date-pairs")
 
 
 def with_next(rows: DataFrame, pairs: DataFrame, date_col: str = DATE) -> DataFrame:
@@ -36,62 +42,65 @@ def with_next(rows: DataFrame, pairs: DataFrame, date_col: str = DATE) -> DataFr
     return moved.drop(date_col).withColumnRenamed("_next", date_col)
 
 
-def single_content_days(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:
+def single_content_days(df: DataFrame, columns: list[str], date_col: str = DATE,
+                        keep: list[str] | None = None) -> DataFrame:
     """(date, id, c) for ids with exactly one distinct content on a date.
 
     An id with one row on a date has one content; only ids with several
     rows are deduplicated by content, so whole contents are shuffled for
-    those rows alone.
+    those rows alone.  ``c`` holds the columns in ``keep``, by default all.
     """
     from brewlake.operators.aggregates import key_counts_and_repeats
 
+    kept = content(keep or columns).alias("c")
     _, once, many = key_counts_and_repeats(df, [date_col, "id"])
-    single = once.select(date_col, "id", content(columns).alias("c"))
-    per_content = many.select(date_col, "id", content(columns).alias("c")).distinct()
-    per_id = per_content.groupBy(date_col, "id").agg(F.count(F.lit(1)).alias("n"),
-                                                     F.first("c").alias("c"))
+    single = once.select(date_col, "id", kept)
+    per_content = many.select(date_col, "id", *columns).distinct()
+    per_id = per_content.groupBy(date_col, "id").agg(F.count(F.lit(1)).alias("n"), F.first(kept).alias("c"))
     return single.unionByName(per_id.where(F.col("n") == 1).drop("n"))
 
 
-def paired_single_contents(df: DataFrame, columns: list[str], date_col: str = DATE,
-                           pairs: DataFrame | None = None) -> DataFrame:
+def paired_single_contents(df: DataFrame, columns: list[str], keep: list[str], pairs: DataFrame,
+                           date_col: str = DATE) -> DataFrame:
     """(date, previous_date, id, now, before) for ids with one content on both days.
 
-    ``pairs`` gives each date's predecessor; by default the dates of ``df``.
+    ``pairs`` gives each date's predecessor.  The rows are shuffled once, by
+    id, with the columns in ``keep`` only; each then looks at the one before.
     """
-    pairs = (pairs if pairs is not None else date_pairs(df, date_col)).persist()
-    single = single_content_days(df, columns, date_col)
-    now = single.withColumnRenamed("c", "now")
-    before = with_next(single.withColumnRenamed("c", "before"), pairs, date_col)
-    joined = now.join(before, [date_col, "id"])
-    named = pairs.where(F.col("previous_date").isNotNull())
-    return joined.join(named, date_col)
+    order = Window.partitionBy("id").orderBy(date_col)
+    single = single_content_days(df, columns, date_col, keep).withColumns({
+        "before": F.lag("c").over(order), "before_date": F.lag(date_col).over(order)})
+    return single.where(F.col("before_date").isNotNull()).join(pairs, date_col) \
+        .where(F.col("before_date") == F.col("previous_date")) \
+        .select(date_col, "previous_date", "id", F.col("c").alias("now"), "before")
 
 
 def diff_snapshots(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:
     """Ids added, removed or changed between each date and its predecessor.
 
-    Each distinct (id, content) of D is tagged 1 and of P (re-dated to D)
-    tagged 2.  Per id, bit_or of the tags tells added (1) and removed (2);
-    an id on both days changed when any content is on one side only.  This
-    is exact set comparison with two aggregates and no join of contents.
+    The set of contents an id has on a date becomes a mark: the number of
+    different contents and the exclusive-or of two 64-bit hashes of each.
+    Only marks are shuffled by id, where each row looks at the id's previous
+    and next date: a date skipped means removed there and added again later.
     """
-    pairs = date_pairs(df, date_col).persist()
-    keyed = df.where(F.col("id").isNotNull()).select(date_col, "id", content(columns).alias("c"))
-    now = keyed.withColumn("side", F.lit(1))
-    before = with_next(keyed, pairs, date_col).withColumn("side", F.lit(2))
-    tagged = now.unionByName(before)
-    per_content = tagged.groupBy(date_col, "id", "c").agg(F.bit_or("side").alias("sides"))
-    per_id = per_content.groupBy(date_col, "id").agg(
-        F.bit_or("sides").alias("sides"),
-        F.count_if(F.col("sides") != 3).alias("one_sided"),
-    )
-    change = (F.when(F.col("sides") == 1, "added").when(F.col("sides") == 2, "removed")
-              .when(F.col("one_sided") > 0, "changed"))
-    named = pairs.where(F.col("previous_date").isNotNull())
-    out = per_id.join(named, date_col)
-    return out.select(date_col, "previous_date", "id", change.alias("change")) \
-        .where(F.col("change").isNotNull())
+    keyed = df.where(F.col("id").isNotNull())
+    # Null columns leave a hash as it is, so the hashes also cover which are null.
+    nulls = [F.isnull(c) for c in columns]
+    hashes = [F.xxhash64(F.lit(seed), *columns, *nulls).alias(f"h{seed}") for seed in (0, 1)]
+    marks = keyed.select(date_col, "id", *hashes).distinct().groupBy(date_col, "id").agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor("h0").alias("h0"), F.bit_xor("h1").alias("h1")).alias("mark"))
+    order = Window.partitionBy("id").orderBy(date_col)
+    around = marks.withColumns({
+        "before": F.lag("mark").over(order), "before_date": F.lag(date_col).over(order),
+        "after_date": F.lead(date_col).over(order)}).join(date_pairs(df, date_col), date_col)
+    stayed = F.col("before_date").eqNullSafe(F.col("previous_date"))
+    here = F.when(F.col("previous_date").isNotNull() & ~stayed, "added") \
+        .when(F.col("before_date").isNotNull() & stayed & (F.col("before") != F.col("mark")), "changed")
+    gone = F.when(F.col("next_date").isNotNull() & ~F.col("next_date").eqNullSafe(F.col("after_date")), "removed")
+    changes = F.array(
+        F.struct(F.col(date_col).alias(date_col), "previous_date", "id", here.alias("change")),
+        F.struct(F.col("next_date").alias(date_col), F.col(date_col).alias("previous_date"), "id", gone.alias("change")))
+    return around.select(F.inline(changes)).where(F.col("change").isNotNull())
 
 
 def history_versions(df: DataFrame, columns: list[str], date_col: str = DATE) -> DataFrame:

@@ -57,7 +57,7 @@ def gold_per_passing_date(bronze: DataFrame) -> DataFrame:
     and region as null applied directly, for reports that only need counts.
     """
     report = key_report(bronze, by=[DATE]).where(F.col("verdict") == "ok").select(DATE)
-    passing = bronze.join(report, DATE, "left_semi")
+    passing = bronze.join(tables.stored(report, "passing-dates"), DATE, "left_semi")
     silver = silver_rows(passing, dedup=False, keep=[DATE])
     silver = silver.withColumn("country", blank_to_null("country")) \
         .withColumn("region", blank_to_null("region"))
@@ -66,8 +66,8 @@ def gold_per_passing_date(bronze: DataFrame) -> DataFrame:
 
 def gold_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
     """Change in gold counts between consecutive dates whose gold could be built."""
-    gold = gold_per_passing_date(tables.bronze(spark, folder)).persist()
-    pairs = date_pairs(gold).persist()
+    gold = tables.stored(gold_per_passing_date(tables.bronze(spark, folder)), "gold-by-date")
+    pairs = date_pairs(gold)
     now = gold.select(DATE, *GOLD_KEYS, F.col("brewery_count").alias("count_now"),
                       F.lit(0).cast("long").alias("count_before"))
     before = with_next(gold, pairs).select(DATE, *GOLD_KEYS, F.lit(0).cast("long").alias("count_now"),
@@ -173,7 +173,7 @@ def brewery_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     bronze = table.where(F.col("id").isNotNull())
     # Gaps count the present dates of the whole table, whatever their ids.
     dates = table.select(DATE).distinct()
-    index = dates.select(DATE, F.row_number().over(Window.orderBy(DATE)).alias("ix"))
+    index = tables.stored(dates.select(DATE, F.row_number().over(Window.orderBy(DATE)).alias("ix")), "dates")
     seen = bronze.select("id", DATE).distinct().join(index, DATE)
     out = seen.groupBy("id").agg(
         F.min(DATE).alias("first_seen"), F.max(DATE).alias("last_seen"),
@@ -188,7 +188,7 @@ def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Openings and closures per country between consecutive snapshots."""
     table = tables.bronze(spark, folder)
     bronze = table.where(F.col("id").isNotNull())
-    pairs = date_pairs(table).persist()
+    pairs = date_pairs(table)
     seen = bronze.select(DATE, "id", "country").distinct()
     now = seen.withColumn("side", F.lit(1))
     before = with_next(seen, pairs).withColumn("side", F.lit(2))
@@ -212,7 +212,7 @@ def attribute_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per date and column, breweries whose attribute changed since the previous snapshot."""
     table = tables.bronze(spark, folder)
     bronze = table.where(F.col("id").isNotNull())
-    pairs = paired_single_contents(bronze, _full_row_columns(bronze), pairs=date_pairs(table))
+    pairs = paired_single_contents(bronze, _full_row_columns(bronze), ATTRIBUTES, date_pairs(table))
     counts = [F.count_if(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}"))).alias(c)
               for c in ATTRIBUTES]
     wide = pairs.groupBy(DATE).agg(*counts)
@@ -225,7 +225,7 @@ def type_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How breweries move between types over consecutive snapshots."""
     table = tables.bronze(spark, folder)
     bronze = table.where(F.col("id").isNotNull())
-    pairs = paired_single_contents(bronze, _full_row_columns(bronze), pairs=date_pairs(table))
+    pairs = paired_single_contents(bronze, _full_row_columns(bronze), ["brewery_type"], date_pairs(table))
     moved = pairs.where(~F.col("now.brewery_type").eqNullSafe(F.col("before.brewery_type")))
     return moved.groupBy(F.col("before.brewery_type").alias("from_type"),
                          F.col("now.brewery_type").alias("to_type")) \

@@ -85,7 +85,7 @@ def fill_types(history: DataFrame, targets: DataFrame, model: TypeModel | None)
     """A type for every target row: from the id's history when it has one,
     else from the model.  ``method`` tells which.  Without a model (nothing
     to train on) the remaining rows keep a null prediction."""
-    ids = targets.where(F.col("id").isNotNull()).select("id").distinct()
+    ids = tables.stored(targets.where(F.col("id").isNotNull()).select("id").distinct(), "untyped-ids")
     known = (labelled(history).join(ids, "id", "left_semi")
              .groupBy("id").agg(F.max(F.struct(DATE, "label_text")).alias("k")))
     joined = targets.join(known, "id", "left")

@@ -11,7 +11,6 @@ from brewlake.operators.quality import key_report
 from brewlake.schemas import BRONZE_TEXT_COLUMNS
 from brewlake.session import fresh_dir
 from brewlake.sources import tables
-from brewlake.sources.layers import read_dates, write_dates
 
 DATE = "snapshot_date"
 
@@ -65,7 +64,7 @@ def tag_key_rule(bronze: DataFrame) -> DataFrame:
     repeated = (bronze.where(F.col("id").isNotNull()).groupBy(DATE, "id")
                 .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select(DATE, "id", F.lit("repeated_id").alias("_repeated")))
-    tagged = bronze.join(repeated, [DATE, "id"], "left")
+    tagged = bronze.join(tables.stored(repeated, "repeated-ids"), [DATE, "id"], "left")
     reason = F.when(F.col("id").isNull(), "null_id").otherwise(F.col("_repeated"))
     return tagged.withColumn("reason", reason).drop("_repeated").select(*bronze.columns, "reason")
 
@@ -75,18 +74,24 @@ def bronze_quarantine_split(spark: SparkSession, folder: str) -> DataFrame:
 
     The kept rows are written as the clean bronze per date and the
     quarantined rows with their reason beside them; the quarantined rows are
-    returned.  Rows are tagged once and stored, and both tables are written
-    from the stored tags, so bronze is read once.
+    returned.
     """
-    root = fresh_dir(spark, "bronze_quarantine_split")
-    bronze = tables.bronze(spark, folder)
-    tagged_rows = tag_key_rule(bronze)
-    write_dates(tagged_rows, f"{root}/tagged", DATE)
-    tagged = read_dates(spark, f"{root}/tagged", tagged_rows.schema, DATE)
-    write_dates(tagged.where(F.col("reason").isNull()).drop("reason"), f"{root}/clean", DATE)
-    write_dates(tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine", DATE)
-    out = read_dates(spark, f"{root}/quarantine", tagged_rows.schema, DATE)
-    return out.select(DATE, "id", "name", "reason")
+    return split_by_key_rule(tables.bronze(spark, folder), fresh_dir(spark, "bronze_quarantine_split"))[1] \
+        .select(DATE, "id", "name", "reason")
+
+
+def split_by_key_rule(bronze: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantined) rows, written by one job into a folder each under ``root``."""
+    tagged = tag_key_rule(bronze)
+    kept = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    tagged.withColumn("table", kept).write.partitionBy("table", DATE).parquet(root)
+    both = bronze.sparkSession.read.schema(f"{_ddl(tagged)}, table string").parquet(root)
+    clean, quarantined = (both.where(F.col("table") == t).select(*tagged.columns) for t in ("clean", "quarantine"))
+    return clean.drop("reason"), quarantined
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
 ALIAS_PAIRS = [("region", "state_province", "state"), ("street", "address_1", "street")]

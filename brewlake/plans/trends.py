@@ -38,7 +38,7 @@ def silver_location_drift(spark: SparkSession, folder: str) -> DataFrame:
     """
     gold = gold_per_passing_date(tables.bronze(spark, folder))
     locations = gold.groupBy(DATE, "country", "region").agg(F.sum("brewery_count").alias("n"))
-    pairs = date_pairs(locations).persist()
+    pairs = date_pairs(locations)
     now = locations.withColumn("side", F.lit(1))
     before = with_next(locations, pairs).withColumn("side", F.lit(2))
     sides = now.unionByName(before).groupBy(DATE, "country", "region").agg(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,12 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs keep intermediate tables and reliable checkpoints there, so that a
     lost executor never loses work that was already cut from the lineage.
+    Without the setting, a session that runs in one local process gets a new
+    temporary folder; on a cluster there is no such folder, and this raises.
     """
     value = _conf(spark, CHECKPOINT_CONF)
     if value is None:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="brewlake-"))
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder every executor can reach"
         )
