@@ -110,7 +110,11 @@ def history_versions(df: DataFrame, columns: list[str], date_col: str = DATE) ->
     on some dates does not split a run.  Gaps and islands over a window per
     id.  Returns id, valid_from, valid_to and the content struct ``c``.
     """
-    single = single_content_days(df.where(F.col("id").isNotNull()), columns, date_col)
+    return versions_of_days(single_content_days(df.where(F.col("id").isNotNull()), columns, date_col), date_col)
+
+
+def versions_of_days(single: DataFrame, date_col: str = DATE) -> DataFrame:
+    """Versions from (date, id, c) rows, one per id and date."""
     order = Window.partitionBy("id").orderBy(date_col)
     prev = F.lag("c").over(order)
     starts = single.withColumn("new", F.when(prev.isNull() | (prev != F.col("c")), 1).otherwise(0))
@@ -129,7 +133,11 @@ def merge_history(history: DataFrame, snapshot: DataFrame, day, columns: list[st
     ``day`` are skipped.  Older versions are unchanged.  Merging the dates
     one by one gives the same versions as :func:`history_versions`.
     """
-    single = single_content_days(snapshot.withColumn(DATE, F.lit(day)), columns)
+    return merge_single_contents(history, single_content_days(snapshot.withColumn(DATE, F.lit(day)), columns), day)
+
+
+def merge_single_contents(history: DataFrame, single: DataFrame, day) -> DataFrame:
+    """Merge the (id, c) contents of one newer day into stored versions."""
     latest = Window.partitionBy("id").orderBy(F.col("valid_from").desc())
     ranked = history.withColumn("_rank", F.row_number().over(latest))
     old = ranked.where(F.col("_rank") > 1).drop("_rank")

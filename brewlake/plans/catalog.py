@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.plans import (
-    history, impute, ingest, latest, matching, pages, profiles, repair, runs, streams, trends,
+    history, history_store, impute, ingest, latest, matching, pages, profiles, repair, runs, streams, trends,
 )
 from brewlake.sources import api
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = [latest, ingest, history, pages, profiles, repair, runs, streams, trends, matching, impute, api]
+MODULES = [latest, ingest, history, history_store, pages, profiles, repair, runs, streams, trends, matching, impute, api]
 
 
 def jobs() -> dict[str, Job]:
