@@ -40,8 +40,14 @@ DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
           "seven": "7", "eight": "8", "nine": "9"}
 NUMBER = "(?:" + "|".join(DIGITS) + ")"
 HIDDEN = re.compile("[­​-‍⁠﻿]+")
-# Three spelled digits or more, perhaps after "plus"; or a sign in brackets.
-SPELLED = re.compile(rf"\b(?:plus[ -]+)?{NUMBER}(?:[ ,-]+{NUMBER}){{2,}}\b", re.I | re.A)
+# Digits of which some may be spelled, perhaps after "plus".  Rewriting more than
+# personal data is harmless, as the rewritten text must still match a known form.
+SPELLED = re.compile(rf"\b(?:plus[ -]+)?(?:{NUMBER}|[0-9]+)(?:[ ,-]+(?:{NUMBER}|[0-9]+))*\b", re.I | re.A)
+SPELLED_HINT = re.compile(rf"[ -]{NUMBER}[ ,-]")
+# Letters that stand for 0 or 1 among digits.
+LOOKALIKE = re.compile(r"[0-9]([OoIl]+)(?=[ .()-]?[0-9])")
+ZERO_OR_ONE = str.maketrans("OoIl", "0011")
+# A sign in brackets.
 SIGN = re.compile(r"\s*(?:\(\s*(at|dot)\s*\)|\[\s*(at|dot)\s*\]|\{\s*(at|dot)\s*\}|<\s*(at|dot)\s*>)\s*", re.I | re.A)
 # An address in words: "name at host dot com", where at and dot may be signs already.
 WORDED = re.compile(r"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)"
@@ -112,10 +118,13 @@ class Rewritten:
         return (a, b) if i < new_end else (b + i - new_end, b + i - new_end + 1)
 
 
-def _digits(match: re.Match) -> str:
-    words = re.findall("[a-z]+", match[0].lower())
-    return "".join("+" if w == "plus" else DIGITS[w] for w in words)
-
+def _spelled(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits of digit sequences with spelled digits; one alone counts only beside " dot "."""
+    for m in SPELLED.finditer(text):
+        parts = re.findall("[a-z]+|[0-9]+", m[0].lower())
+        beside_dot = text[m.end():m.end() + 5].lower() == " dot " or text[max(0, m.start() - 5):m.start()].lower() == " dot "
+        if any(p in DIGITS for p in parts) and (len(parts) > 1 or beside_dot):
+            yield m.start(), m.end(), "".join("+" if p == "plus" else DIGITS.get(p, p) for p in parts)
 
 
 def _inner(text: str, whole: re.Pattern) -> Iterator[tuple[int, int, str]]:
@@ -130,12 +139,14 @@ def disguised_spans(text: str) -> list[Span]:
     low = text.lower()
     hidden = not text.isascii() and DISGUISED.search(text)
     worded = " dot " in low or re.search(r"[(\[{<]\s*(?:at|dot)\b", low)
-    spelled = any(w in low for w in (" two", " three", " five", " seven", " nine", "zero")) and SPELLED.search(text)
-    if not (hidden or worded or spelled):
+    spelled = SPELLED_HINT.search(low)
+    lookalike = LOOKALIKE.search(text)
+    if not (hidden or worded or spelled or lookalike):
         return []
     copy = Rewritten(text.translate(PLAIN) if hidden else text)
     copy.rewrite((m.start(), m.end(), "") for m in HIDDEN.finditer(copy.text))
-    copy.rewrite((m.start(), m.end(), _digits(m)) for m in SPELLED.finditer(copy.text))
+    copy.rewrite((m.start(1), m.end(), m[1].translate(ZERO_OR_ONE)) for m in LOOKALIKE.finditer(copy.text))
+    copy.rewrite(_spelled(copy.text))
     copy.rewrite((m.start(), m.end(), "@" if (m[1] or m[2] or m[3] or m[4]).lower() == "at" else ".")
                  for m in SIGN.finditer(copy.text))
     copy.rewrite(_inner(copy.text, WORDED))

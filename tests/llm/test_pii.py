@@ -20,6 +20,10 @@ from brewlake.llm import pii
     ("card 4785 3805 9239 1139!", ["4785 3805 9239 1139"]), ("card 4785 3805 9239 1138!", []),
     ("call plus one four one five five five five zero one three two", [
         "plus one four one five five five five zero one three two"]),
+    ("dial plus 4 one 5 five five 5 zero one 3 two", ["plus 4 one 5 five five 5 zero one 3 two"]),
+    ("host one nine two dot one six eight dot one dot seven!", ["one nine two dot one six eight dot one dot seven"]),
+    ("write john dot doe AT mail dot example DOT org.", ["john dot doe AT mail dot example DOT org"]),
+    ("tel +49 3O 12l4 5678, size 1O x 2O", ["+49 3O 12l4 5678"]),
     ("tel ＋４４ 20 7946 0958", ["＋４４ 20 7946 0958"]), ("+1 (415) 555-0132", ["+1 (415) 555-0132"]),
     ("meet at noon. dot com, see us at example.com, one two three", []), ("", []), (None, []),
 ])
