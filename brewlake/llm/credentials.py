@@ -4,13 +4,16 @@ Assignments to password-like names, access key ids and long hexadecimal runs
 are matched directly.  Other credentials have no fixed form, but they are new
 to the code around them: a string near a sensitive word is compressed after its
 surroundings, with a dictionary of common identifiers.  When its marginal size
-comes close to its length, nothing there predicts it, and it is reported.
+comes close to that of random strings of its length and alphabet in its place,
+nothing there predicts it, and it is reported.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from functools import cache
 
 import pyarrow as pa
@@ -36,8 +39,12 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.$%^&*!-]{16,}")
 LETTERS_AND_DIGITS = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])", re.S)
 # Characters after a sensitive word that are looked at, and those around a candidate that may predict it.
 REACH, AROUND = 80, 400
-# Marginal bytes per character from which a string counts as new.
+# Marginal size, as a share of a random string's, from which a string counts as new.
 NOVELTY = 0.8
+# Random characters that a candidate is compared with, at least: short strings need several for a steady mean.
+SAMPLE = 96
+HEX_ALPHABETS = (string.digits + "abcdef", string.digits + "ABCDEF")
+ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_=~.$%^&*!-")
 IDENTIFIERS = """access account action address admin algorithm amount application argument array async attribute auth
     authorization average await backend base64 batch bearer boolean branch bucket buffer build button cache callback
     category certificate channel character class client cloud cluster code collection column command commit common
@@ -67,11 +74,29 @@ def _compressor() -> zstandard.ZstdCompressor:
         f"{words.upper()} {camel} {words}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
+@cache
+def _random_characters(alphabet: str) -> bytes:
+    """Translation of random bytes to characters of the alphabet."""
+    return bytes(ord(alphabet[i * len(alphabet) // 256]) for i in range(256))
+
+
+def random_like(candidate: str) -> list[bytes]:
+    """Random strings of the candidate's length and alphabet, the same ones every time."""
+    used = set(candidate)
+    alphabet = next((a for a in HEX_ALPHABETS if used <= set(a) and not used <= set(string.digits)), None) \
+        or "".join(a for a in ALPHABETS if used & set(a))
+    source = random.Random(0)
+    return [source.randbytes(len(candidate)).translate(_random_characters(alphabet))
+            for _ in range(-(-SAMPLE // len(candidate)))]
+
+
 def novelty(candidate: str, before: str, after: str) -> float:
-    """Marginal compressed bytes of the candidate per character, given the text around it."""
+    """Marginal compressed size of the candidate, given the text around it, as a share of a random string's."""
     around = f"{after}\n{before}".encode("utf-8", "replace")
     size = _compressor().compress
-    return (len(size(around + candidate.encode())) - len(size(around))) / len(candidate)
+    alone = len(size(around))
+    likes = [len(size(around + like)) - alone for like in random_like(candidate)]
+    return (len(size(around + candidate.encode())) - alone) * len(likes) / max(1, sum(likes))
 
 
 def plain_spans(text: str) -> list[Span]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import string
+
 import pytest
 
 from brewlake.llm import credentials
@@ -20,6 +23,24 @@ def test_spans(text, found):
     assert [f"{credentials.KINDS[k]}:{text[a:b]}" for a, k, b in credentials.spans(text)[1]] == found
 
 
+ALPHABETS = {
+    "hex": string.digits + "ABCDEF", "lower": string.ascii_lowercase + string.digits,
+    "base64url": string.ascii_letters + string.digits + "-_",
+}
+
+
+def made_up(alphabet, length, seed=0):
+    return "".join(random.Random(f"{alphabet} {length} {seed}").choices(ALPHABETS[alphabet], k=length))
+
+
+@pytest.mark.parametrize("length", [32, 64, 256, 562, 2000])
+@pytest.mark.parametrize("alphabet", ALPHABETS)
+def test_random_strings_of_any_length_are_found(alphabet, length):
+    secret = made_up(alphabet, length)
+    text = f"curl -H 'Authorization: Bearer {secret}' https://www.example.com/list"
+    assert [text[a:b] for a, _, b in credentials.spans(text)[1]] == [secret]
+
+
 def test_table(documents):
     docs = documents([(1, "x " * 70000 + "secret=abcdefghij"), (1, None), (None, "")])
     full, null, empty = credentials.find_secrets(docs).collect()
