@@ -36,7 +36,6 @@ SENSITIVE_WORDS = ("passw", "pwd", "secret", "token", "apikey", "api_key", "api
                    "credential", "bearer", "authorization", "client_id", "signature")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.I | re.A)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.$%^&*!-]{16,}")
-LETTERS_AND_DIGITS = re.compile(r"(?=.*[0-9].*[0-9])(?=.*[A-Za-z].*[A-Za-z])", re.S)
 # Characters after a sensitive word that are looked at, and those around a candidate that may predict it.
 REACH, AROUND = 80, 400
 # Marginal size, as a share of a random string's, from which a string counts as new.
@@ -64,6 +63,19 @@ IDENTIFIERS = """access account action address admin algorithm amount applicatio
     token total transaction true type undefined update upload user username utils value variable vector version
     virtual void warning window worker workspace write www.example.com yaml zone 0123456789 abcdefghijklmnopqrstuvwxyz
     ABCDEFGHIJKLMNOPQRSTUVWXYZ"""
+# Parts of long ordinary words, which are no secrets however long they are.
+WORD_PARTS = """ational ization isation ibilities ability fulness ments ingly istically character communic compatib
+    conscious constitution continent electro environment extraordin government institut intellect inter internation
+    knowledge misunderstand neighbour philosoph profession protected responsab responsib respons sensitiv simplific
+    straight synthe tele through trans under amente aciones idades izaciones nnellement ativement mentales
+    heureusement arbeits aufenthalt begrenzung berechtigung betriebs bewusstsein bundes datenschutz freundschaft
+    gebrauchs genehmigung gericht gesellschaft geschwindigkeit haftpflicht keiten kranken lichkeit rechts schaften
+    sicherheits steuer verantwort vereinbarung verordnung versicherung verwaltung wirtschaft wissenschaft zugriffs"""
+# Characters as frequent as in ordinary text, in random order.  Compressed along with the surroundings, they make
+# common letters cheap and rare ones dear, even where the surroundings are short.
+LETTERS = "".join(random.Random(1).choices(
+    "etaoinsrhldcumfpgwybvkxjqz .,-_/=", [12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3, 3, 2.5, 2.2, 2, 2, 2, 2, 1.5, 1, .8, .2,
+                                          .15, .1, .1, 1, 1, 1, 1, 1, 1, 1], k=200))
 
 
 @cache
@@ -71,7 +83,7 @@ def _compressor() -> zstandard.ZstdCompressor:
     words = " ".join(IDENTIFIERS.split())
     camel = words.title().replace(" ", "")
     return zstandard.ZstdCompressor(level=9, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        f"{words.upper()} {camel} {words}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        f"{words.upper()} {camel} {' '.join(WORD_PARTS.split())} {words}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 @cache
@@ -92,7 +104,7 @@ def random_like(candidate: str) -> list[bytes]:
 
 def novelty(candidate: str, before: str, after: str) -> float:
     """Marginal compressed size of the candidate, given the text around it, as a share of a random string's."""
-    around = f"{after}\n{before}".encode("utf-8", "replace")
+    around = f"{after}{LETTERS}\n{before}".encode("utf-8", "replace")
     size = _compressor().compress
     alone = len(size(around))
     likes = [len(size(around + like)) - alone for like in random_like(candidate)]
@@ -122,7 +134,7 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
         at = max(seen, word.end())
         while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
             at = seen = m.end()
-            if any(a < m.end() and m.start() < b for a, _, b in known) or not LETTERS_AND_DIGITS.search(m[0]):
+            if any(a < m.end() and m.start() < b for a, _, b in known):
                 continue
             if novelty(m[0], text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND]) >= NOVELTY:
                 found.append((m.start(), 3, m.end()))

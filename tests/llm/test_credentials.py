@@ -25,7 +25,8 @@ def test_spans(text, found):
 
 ALPHABETS = {
     "hex": string.digits + "ABCDEF", "lower": string.ascii_lowercase + string.digits,
-    "base64url": string.ascii_letters + string.digits + "-_",
+    "base64url": string.ascii_letters + string.digits + "-_", "letters": string.ascii_letters,
+    "small letters": string.ascii_lowercase,
 }
 
 
@@ -41,6 +42,22 @@ def test_random_strings_of_any_length_are_found(alphabet, length):
     assert [text[a:b] for a, _, b in credentials.spans(text)[1]] == [secret]
 
 
+@pytest.mark.parametrize("length", [16, 20, 32])
+@pytest.mark.parametrize("alphabet", ["letters", "small letters"])
+def test_secrets_need_no_digits(alphabet, length):
+    for seed in range(10):
+        secret = made_up(alphabet, length, seed)
+        text = f"the bearer {secret} in use"
+        assert [text[a:b] for a, _, b in credentials.spans(text)[1]] == [secret]
+
+
+@pytest.mark.parametrize("word", [
+    "internationalization", "responsibilities", "Geschwindigkeitsbegrenzung", "professionnellement",
+    "user_account_service", "password-protected", "-" * 40])
+def test_long_ordinary_words_are_no_secrets(word):
+    assert credentials.spans(f"Keep the token safe, because the {word} of every member depends on it.")[1] == []
+
+
 def test_table(documents):
     docs = documents([(1, "x " * 70000 + "secret=abcdefghij"), (1, None), (None, "")])
     full, null, empty = credentials.find_secrets(docs).collect()
