@@ -14,7 +14,11 @@ import hashlib
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -35,8 +39,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE_WORDS = ("passw", "pwd", "secret", "token", "apikey", "api_key", "api key", "access key", "private key",
                    "credential", "bearer", "authorization", "client_id", "signature")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.I | re.A)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.$%^&*!-]{16,}")
-# Characters after a sensitive word that are looked at, and those around a candidate that may predict it.
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~.$%^&*!-]{{{SHORTEST},}}")
+# Characters before and after a sensitive word that are looked at, and those around a candidate that may predict it.
 REACH, AROUND = 80, 400
 # Marginal size, as a share of a random string's, from which a string counts as new.
 NOVELTY = 0.8
@@ -123,21 +128,41 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def candidates(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Start and end of the strings within reach of a sensitive word, those that overlap together, longest first."""
+    runs = [m.span() for m in CANDIDATE.finditer(text)]
+    starts, ends = [a for a, _ in runs], [b for _, b in runs]
+    whole, inside = set(), defaultdict(list)
+    for word in SENSITIVE.finditer(text):
+        a, b = word.span()
+        for run in runs[bisect_left(ends, a - REACH):bisect_right(starts, b + REACH)]:
+            if run[1] <= a or b <= run[0]:
+                whole.add(run)
+            else:
+                inside[run].append((a, b))
+    for run in sorted(whole | inside.keys()):
+        found = {run} & whole
+        if words := inside.get(run):
+            # A name may be joined to its secret, as in name=secret, and a secret may hold such a word by chance.
+            found |= {(words[0][1], run[1]), (run[0], words[-1][0])}
+            found.update(zip([run[0], *(b for _, b in words)], [*(a for a, _ in words), run[1]]))
+        yield sorted((s for s in found if s[1] - s[0] >= SHORTEST), key=lambda s: (s[0] - s[1], s))
+
+
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings near sensitive words that no known form covers."""
     low = text.lower()
     if not any(word in low for word in SENSITIVE_WORDS):
         return []
-    found, seen = [], 0
-    for word in SENSITIVE.finditer(text):
-        # Strings that begin within reach are taken whole.
-        at = max(seen, word.end())
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
-            at = seen = m.end()
-            if any(a < m.end() and m.start() < b for a, _, b in known):
+    found = []
+    for overlapping in candidates(text):
+        taken = []
+        for start, end in overlapping:
+            if any(a < end and start < b for a, _, b in chain(taken, known)):
                 continue
-            if novelty(m[0], text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND]) >= NOVELTY:
-                found.append((m.start(), 3, m.end()))
+            if novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]) >= NOVELTY:
+                taken.append((start, 3, end))
+        found += taken
     return found
 
 

@@ -42,6 +42,21 @@ def test_random_strings_of_any_length_are_found(alphabet, length):
     assert [text[a:b] for a, _, b in credentials.spans(text)[1]] == [secret]
 
 
+@pytest.mark.parametrize("before, after", [
+    ("", " # api token"), ("", " is the secret"), ("the secret is ", ""), ("pwd=", " for all"), ("", "&signature")])
+@pytest.mark.parametrize("middle", ["", "pwd"])
+def test_secrets_on_either_side_of_the_word_are_found_whole(before, middle, after):
+    secret = made_up("base64url", 40) + middle + made_up("base64url", 40, seed=1)
+    text = before + secret + after
+    (start, kind, end), = credentials.spans(text)[1]
+    assert credentials.KINDS[kind] == "novel" and text[start:end].strip("=&") == secret
+
+
+def test_strings_far_from_the_word_are_left():
+    far = "and so on " * 9
+    assert credentials.spans(f"{made_up('letters', 40)} {far} secret {far} {made_up('letters', 40)}")[1] == []
+
+
 @pytest.mark.parametrize("length", [16, 20, 32])
 @pytest.mark.parametrize("alphabet", ["letters", "small letters"])
 def test_secrets_need_no_digits(alphabet, length):
