@@ -29,14 +29,21 @@ ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 # A comment, an element whose content is never text of the page, or a tag.
 TAG = re.compile(rf"""<(?:!--.*?(?:-->|\Z)
     |(script|style|title|textarea)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)
-    |(noscript|template|svg|math|iframe|object|canvas|audio|video|select|button)\b{ATTRIBUTES}>.*?</\2\s*>
+    |(noscript|template|svg|iframe|select|button)\b{ATTRIBUTES}>.*?</\2\s*>
     |(/?)([a-z][^\s/>]*)({ATTRIBUTES})>
     |[!?/][^>]*>)""", re.S | re.I | re.X)
 ATTRIBUTE = re.compile(r"\b(class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Formulas and the text that media elements hold belong to the block around them.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter
-    nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
-VOID = frozenset("area base col embed hr input link meta param source track".split())
+    nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    audio canvas embed object param source track video
+    annotation annotation-xml maction math menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover
+    mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder
+    munderover none semantics""".split())
+# Inline elements that are set apart from the text before them.
+APART = frozenset("annotation annotation-xml mtd".split())
+VOID = frozenset("area base col hr input link meta".split())
 # Elements that an opening tag ends, up to the nearest list or table around it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -85,7 +92,7 @@ class Page:
             if tag in INLINE:
                 if tag == "a":
                     link = not m[3]
-                elif tag == "br":
+                elif tag == "br" or tag in APART and not m[3]:
                     text.append(" ")
                 continue
             flush()

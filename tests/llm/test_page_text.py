@@ -33,6 +33,19 @@ def test_only_the_article_is_kept(scorer, tag):
         "A headline", *PARAGRAPHS[:2], "Another long paragraph follows here & goes on for a while, with odd white space é."])
 
 
+@pytest.mark.parametrize("inside, text", [
+    ("<math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math>", "x=2"),
+    ("<math><semantics><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac12</annotation></semantics></math>",
+     "12 \\frac12"),
+    ("<video controls><source src=a.mp4><track src=a.vtt>a film of the harbour</video>", "a film of the harbour"),
+    ("<audio src=a.mp3>a song</audio>", "a song"), ("<canvas id=c>a chart of sales</canvas>", "a chart of sales"),
+    ("<object data=a.pdf><param name=a><embed src=a.pdf>the report</object>", "the report")])
+def test_formulas_and_media_text_stay_in_their_block(scorer, inside, text):
+    first = "The story tells at some length, with commas, that {} is what it is about."
+    page = PAGE.format("<article>", first.format(inside), *PARAGRAPHS[1:], "</article>")
+    assert page_text.extract(page, scorer).split("\n")[1] == first.format(text)
+
+
 def test_held_out_layouts(scorer):
     rng, right = random.Random(5), 0
     for _ in range(100):
