@@ -140,14 +140,19 @@ def location_partition_sizes(spark: SparkSession, folder: str) -> DataFrame:
     if silver is None:
         return empty(spark, schema)
     sizes = silver.groupBy("country", "region").agg(F.count(F.lit(1)).alias("rows"))
-    # The sized table has one row per location, so a global window over it
-    # is small even when silver is large.
-    everything = Window.partitionBy()
-    return sizes.select(
-        "country", "region", "rows",
-        (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
-        F.rank().over(Window.orderBy(F.col("rows").desc())).cast("int").alias("size_rank"),
-    )
+    return rank_sizes(sizes)
+
+
+def rank_sizes(sizes: DataFrame) -> DataFrame:
+    """(country, region, rows) with each location's share of all rows and its rank by size."""
+    # Many locations share a size.  n rows have fewer than sqrt(2n) distinct sizes, so
+    # these fit in one task and in a broadcast however many locations there are.
+    larger = Window.orderBy(F.col("rows").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.groupBy("rows").agg(F.count(F.lit(1)).alias("locations")).select(
+        "rows", F.sum(F.col("rows") * F.col("locations")).over(Window.partitionBy()).alias("total"),
+        (F.coalesce(F.sum("locations").over(larger), F.lit(0)) + 1).cast("int").alias("size_rank"))
+    return sizes.join(F.broadcast(ranks), "rows").select(
+        "country", "region", "rows", (F.col("rows") / F.col("total")).alias("share"), "size_rank")
 
 
 def gold_rollup(spark: SparkSession, folder: str) -> DataFrame:
