@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm import (
-    credentials, decontaminate, language, mixing, near_dedup, neighbours, page_text, pii, toxicity,
+    credentials, decontaminate, language, mixing, near_dedup, neighbours, page_text, pii, toxicity, url_filter,
 )
 from brewlake.llm.tables import held_out
 from brewlake.sources.tables import read_table
@@ -70,3 +70,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows of every twentieth embedding, searched among all."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL of every web page may be crawled, and the rule that says so."""
+    rules = [url_filter.Rule(verdict, pattern) for verdict, pattern in (
+        ("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))]
+    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
