@@ -86,16 +86,21 @@ def web_key(c) -> Column:
     return F.when(x != "", x)
 
 
+# What the JSON parser would let pass by default although the format forbids it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_array_size(c) -> Column:
     """Elements of a text that is one whole, strictly valid JSON array, else null.
 
-    In brackets, a text is one element only when nothing precedes or follows
-    its value; the strict parser rejects what the lenient ones let pass, such
-    as single quotes and raw control characters inside strings.
+    An object may repeat a key, as the format allows.  The parsers stop at the
+    end of the first value and ignore what follows.  So the text is put in
+    brackets, alone and before another element: only when it is exactly one
+    value, with nothing after it, do these arrays have one and two elements.
     """
     text = _col(c)
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    whole = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    alone, followed = (F.concat(F.lit("["), text, F.lit(end)) for end in ("]", ",0]"))
+    whole = (F.json_array_length(alone) == 1) & (F.size(F.from_json(followed, "array<string>", STRICT_JSON)) == 2)
     return F.when(whole, F.json_array_length(text))
 
 

@@ -40,6 +40,8 @@ def table(spark, rows):
 
 @pytest.mark.parametrize("body, size", [
     ('[{"id": "a"}]', 1), (" [1, 2] ", 2), ("[]", 0), ('[{"id": "a"}] x', None), ('[{"id":"a"}][', None), ("[1],[2]", None),
+    ('[{"id":"a","id":"a"},{"id":"b"}]', 2), ('[{"id":"a","x":{"y":1,"y":2}}]', 1), ('[1]] x', None), ("[1],0]", None), ("[NaN]", None),
+    ('[{"id":"a","x":{"y":[1,2}}]', None), ('[{"id":"a"', None), ("[01]", None), ('["\\x"]', None), ("[1,]", None), ("[1] // x", None),
     ("[{'id': 'a'}]", None), ('[{"id": "a\tb"}]', None), ('{"id": "a"}', None), ("", None), (None, None)])
 def test_only_one_whole_strict_array_counts(spark, body, size):
     rows = table(spark, [envelope(1, 1, body), envelope(2, 2, "[]")])
