@@ -1,4 +1,4 @@
-"""Record linkage over the latest snapshot: shared contacts and similar names."""
+"""Record linkage over the latest snapshot: shared contacts, similar names and outside lists."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.values import phone_key, web_key
 from brewlake.operators.graph import components
+from brewlake.operators.linkage import link_records
 from brewlake.session import shared_dir
 from brewlake.sources import tables
 
@@ -51,3 +52,15 @@ def near_duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
     names = rows.select("id", "country", "city", "name").distinct() \
         .withColumn("tokens", name_tokens("name"))
     return similar_pairs(names, ["country", "city"])
+
+
+def match_list(records: DataFrame, directory: DataFrame, key: str) -> DataFrame:
+    """(key, matched_id) for every record of an outside list without directory ids.
+
+    ``records`` has name, address, city and postal_code, in any spelling, and a
+    unique ``key``; ``directory`` has bronze rows of one date.  ``matched_id`` is
+    null where no brewery, or no single one, is clearly meant.
+    """
+    entries = directory.withColumn("address", F.coalesce("address_1", "street"))
+    found = link_records(records, entries, ["name", "address", "city", "postal_code"], key)
+    return records.select(key).join(found.withColumnRenamed("id", "matched_id"), key, "left")
