@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.plans import (
-    history, history_store, impute, ingest, latest, matching, pages, places, profiles, repair, runs, standardise, streams,
+    history, history_store, impute, ingest, latest, matching, mirror, pages, places, profiles, repair, runs, standardise, streams,
     trends,
 )
 from brewlake.sources import api
@@ -15,7 +15,7 @@ from brewlake.sources import api
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [latest, ingest, history, history_store, pages, profiles, repair, runs, streams, trends, matching, impute,
-           places, standardise, api]
+           places, standardise, mirror, api]
 
 
 def jobs() -> dict[str, Job]:

@@ -65,6 +65,17 @@ class HttpPages:
         except (urllib.error.URLError, TimeoutError, OSError):
             return 599, None
 
+    def body(self, page: int, attempts: int | None = None) -> str:
+        """The body of one page, asked for again after a failure; raises when every try fails."""
+        url = self.url.format(feed="", page=page, per_page=self.per_page, run_date="")
+        for attempt in range(1, (attempts or self.attempts) + 1):
+            status, body = self._get(url)
+            if status == 200 and body is not None:
+                return body
+            if attempt < (attempts or self.attempts):
+                time.sleep(self.backoff * attempt)
+        raise RuntimeError(f"page {page} failed with status {status}: {url}")
+
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for req in batch.to_pylist():
@@ -122,7 +133,7 @@ def replay(recorded: DataFrame) -> Fetcher:
 
 def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing: str,
                 wave_pages: int = 8, max_pages: int | None = None,
-                request_partitions: int | None = None) -> DataFrame:
+                request_partitions: int | None = None, growth: int = 2, most_wave_pages: int = 1024) -> DataFrame:
     """Page every (run_date, feed) of ``feeds`` until its stop page is found.
 
     Each wave lands its envelopes under ``<landing>/wave=<n>`` before anything
@@ -130,6 +141,10 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
     feed stays open while every page of its newest wave holds data; earlier
     waves are not read again.  Returns the landed envelopes with their wave
     number.  With ``max_pages``, raises when a feed is longer than that.
+
+    The first wave asks for ``wave_pages`` pages of a feed and each later one for
+    ``growth`` times as many, up to ``most_wave_pages``, so a long feed takes few
+    waves.  ``request_partitions`` bounds how many requests run at a time.
     """
     pending = feeds.select(*FEED).distinct()
     parts = request_partitions or spark.sparkContext.defaultParallelism
@@ -150,6 +165,7 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
         pending = finals.where(is_data()).groupBy(*FEED).agg(F.count_distinct("page").alias("n")) \
             .where(F.col("n") == wave_pages).select(*FEED)
         first, wave = last + 1, wave + 1
+        wave_pages = max(wave_pages, min(wave_pages * growth, most_wave_pages))
     landed_schema = T.StructType(ENVELOPE.fields + [T.StructField("wave", T.IntegerType())])
     if wave == 0:
         return spark.createDataFrame([], landed_schema)
@@ -157,7 +173,7 @@ def fetch_waves(spark: SparkSession, feeds: DataFrame, fetch: Fetcher, landing:
 
 
 def paged_fetch_waves(spark: SparkSession, folder: str) -> DataFrame:
-    """Re-page every recorded feed in waves of eight pages from the landed envelopes.
+    """Re-page every recorded feed in waves, from eight pages on, from the landed envelopes.
 
     Returns the feed report of what the waves landed, with the number of
     waves and of requests each feed needed.

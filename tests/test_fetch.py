@@ -47,12 +47,12 @@ def _recorded(spark):
     return spark.createDataFrame(rows, ENVELOPE)
 
 
-@pytest.mark.parametrize("wave_pages", [1, 2, 3, 8])
-def test_any_wave_size_gives_the_same_feeds(spark, wave_pages):
+@pytest.mark.parametrize("wave_pages, growth", [(1, 1), (2, 1), (3, 1), (8, 1), (1, 2), (1, 3)])
+def test_any_wave_size_gives_the_same_feeds(spark, wave_pages, growth):
     recorded = _recorded(spark)
     landing = tempfile.mkdtemp(prefix="waves-")
     landed = fetch_waves(spark, recorded.select("run_date", "feed"), replay(recorded), landing,
-                         wave_pages=wave_pages)
+                         wave_pages=wave_pages, growth=growth)
     plan = PagePlan(landed.drop("wave"))
     got = {r["feed"]: (r["verdict"], r["records"]) for r in plan.stops.collect()}
     assert got == {feed: (verdict, n) for feed, (_, verdict, n) in CASES.items()}
@@ -62,7 +62,19 @@ def test_any_wave_size_gives_the_same_feeds(spark, wave_pages):
     # Pages past the stop page are never requested more than one wave ahead.
     asked = landed.groupBy("feed").agg(F.max("page").alias("p")).collect()
     stops = {r["feed"]: r["stop_page"] for r in plan.stops.collect()}
-    assert all(r["p"] < stops[r["feed"]] + wave_pages for r in asked)
+    last_wave = wave_pages * growth ** landed.agg(F.max("wave")).first()[0]
+    assert all(r["p"] < stops[r["feed"]] + last_wave for r in asked)
+
+
+def test_a_long_feed_takes_few_waves(spark):
+    """A made-up feed of 1,000 one-record pages."""
+    pages = spark.range(1, 1002).selectExpr(
+        "id AS fetch_id", f"date'{DAY}' AS run_date", "'long' AS feed", "id AS page", "1 AS attempt", "200 AS status",
+        "timestamp'2026-11-15' AS fetched_at", "1 AS elapsed_ms", "if(id > 1000, '[]', concat('[', id, ']')) AS body")
+    landed = fetch_waves(spark, pages.select("run_date", "feed"), replay(pages), tempfile.mkdtemp(prefix="waves-"), wave_pages=2)
+    assert landed.agg(F.max("wave")).first()[0] < 10
+    stop = PagePlan(landed.drop("wave")).stops.first()
+    assert (stop["stop_page"], stop["records"], stop["verdict"]) == (1001, 1000, "ok")
 
 
 def test_replay_of_landed_pages_gives_the_feed_report(spark, sf01):
@@ -88,7 +100,7 @@ def test_http_fetcher_pages_a_mirrored_export(spark):
             out.write(body)
     fetcher = http_fetcher(HttpPages(f"file://{export}/{{feed}}/{{page}}.json", attempts=1, backoff=0))
     feeds = spark.createDataFrame([(DAY, "f")], "run_date date, feed string")
-    landed = fetch_waves(spark, feeds, fetcher, tempfile.mkdtemp(prefix="waves-"), wave_pages=2)
+    landed = fetch_waves(spark, feeds, fetcher, tempfile.mkdtemp(prefix="waves-"), wave_pages=2, growth=1)
     plan = PagePlan(landed.drop("wave"))
     stop = plan.stops.collect()[0]
     assert (stop["stop_page"], stop["verdict"], stop["records"]) == (3, "ok", 5)
