@@ -7,15 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.plans import (
-    history, history_store, impute, ingest, latest, matching, mirror, pages, places, profiles, repair, runs, standardise, streams,
-    trends,
+    history, history_store, impute, ingest, latest, ledger, map_store, matching, mirror, pages, places, profiles, repair,
+    retention, rules, runs, standardise, streams, trends,
 )
 from brewlake.sources import api
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [latest, ingest, history, history_store, pages, profiles, repair, runs, streams, trends, matching, impute,
-           places, standardise, mirror, api]
+           places, standardise, mirror, ledger, retention, rules, map_store, api]
 
 
 def jobs() -> dict[str, Job]:
