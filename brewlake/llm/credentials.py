@@ -18,7 +18,6 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -26,6 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from brewlake.llm.intervals import Intervals
+from brewlake.llm.tables import spare_name
+
 KINDS = ("assign", "access", "hex", "novel")
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
@@ -154,15 +156,13 @@ def novel_spans(text: str, known: list[Span]) -> list[Span]:
     low = text.lower()
     if not any(word in low for word in SENSITIVE_WORDS):
         return []
-    found = []
+    found, taken = [], Intervals((a, b) for a, _, b in known)
     for overlapping in candidates(text):
-        taken = []
         for start, end in overlapping:
-            if any(a < end and start < b for a, _, b in chain(taken, known)):
-                continue
-            if novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]) >= NOVELTY:
-                taken.append((start, 3, end))
-        found += taken
+            if not taken.overlap(start, end) and \
+                    novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]) >= NOVELTY:
+                taken.add(start, end)
+                found.append((start, 3, end))
     return found
 
 
@@ -198,6 +198,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
             [*numbers, digests, pa.array([listed(every) for _, every in found], pa.string())],
             names=[*counts, "base_sha256", "spans"])
 
-    found = docs.withColumn("__found", scan(F.col(text)))
+    spare = spare_name(docs)
+    found = docs.withColumn(spare, scan(F.col(text)))
     names = ["n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_novel"]
-    return found.withColumns({n: F.col(f"__found.{n}") for n in names}).drop("__found")
+    return found.withColumns({n: F.col(spare)[n] for n in names}).drop(spare)

@@ -20,13 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from brewlake.llm.tables import spare_name
+
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")  # letters, and number signs such as a half
 # Characters of one segment, and segments scored in one product.
 SEGMENT = 1024
 BATCH = 64
-# Character classes: the commonest get their own, the others share the rest.
-OWN, CLASSES = 50, 64
+# First code points of blocks of scripts: Greek, Cyrillic, Hebrew, Arabic, Indic, Thai, Jamo, signs, kana, Chinese characters, Hangul.
+SCRIPTS = (0x370, 0x400, 0x590, 0x600, 0x900, 0xE00, 0x1100, 0x2000, 0x3040, 0x3100, 0xAC00, 0xD7B0)
+# Character classes: the commonest characters get their own, the others share one per block.
+OWN = 82
+CLASSES = OWN + len(SCRIPTS) + 1
+# Texts that are turned into rows of n-grams at a time.
+TEXTS = 256
+
+
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in WORD_SIGN.finditer(text))
 
 
 @dataclass
@@ -50,7 +61,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of a whole text; ``und`` when it has no letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         low = text.lower()
@@ -85,7 +96,7 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 400, ridge: float
     texts = [t.lower() for t in texts]
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     points, counts = np.unique(np.minimum(points, 0xFFFF), return_counts=True)
-    classes = (OWN + np.arange(0x10000) % (CLASSES - OWN)).astype(np.uint8)
+    classes = (OWN + np.searchsorted(SCRIPTS, np.arange(0x10000), side="right")).astype(np.uint8)
     classes[points[np.argsort(-counts, kind="stable")[:OWN]]] = np.arange(min(OWN, len(points)))
     found = [np.unique(np.concatenate(list(_grams(_classes_of(t, classes))))) for t in texts]
     step = max(1, min(3, len(texts) // max(1, landmarks)))
@@ -93,22 +104,30 @@ def fit(texts: list[str], labels: list[str], landmarks: int = 400, ridge: float
     known = np.unique(np.concatenate([found[i] for i in marks])) if marks else np.empty(0, np.int64)
     columns = np.full(CLASSES + CLASSES ** 2 + CLASSES ** 3, len(known), np.int32)
     columns[known] = np.arange(len(known))
-    rows = np.zeros((len(texts), len(known) + 1))
-    for i, codes in enumerate(found):
-        rows[i, columns[codes]] = 1
-    rows = rows[:, :-1] / np.sqrt(np.maximum(rows[:, :-1].sum(axis=1, keepdims=True), 1))
     if not languages:
         return LanguageModel(classes, columns, np.zeros((0, 0), np.float32), [])
-    base = rows[marks]
+
+    def presence(chosen: list[np.ndarray]) -> np.ndarray:
+        rows = np.zeros((len(chosen), len(known) + 1))
+        for i, codes in enumerate(chosen):
+            rows[i, columns[codes]] = 1
+        return rows[:, :-1] / np.sqrt(np.maximum(rows[:, :-1].sum(axis=1, keepdims=True), 1))
+
+    base = presence([found[i] for i in marks])
     values, vectors = np.linalg.eigh(base @ base.T)
     keep = values > 1e-6 * values.max()
     to_map = base.T @ (vectors[:, keep] / np.sqrt(values[keep]))  # n-grams to the Nystroem map
-    mapped = rows @ to_map
     target = np.array(labels)[:, None] == np.array(languages)[None, :]
     # Languages weigh alike, whatever their share of the sample.
     weigh = (target / np.maximum(target.sum(axis=0), 1)).sum(axis=1, keepdims=True) * len(texts) / len(languages)
-    solved = np.linalg.solve(mapped.T @ (weigh * mapped) + ridge * np.eye(mapped.shape[1]),
-                             mapped.T @ (weigh * target))
+    # The normal equations are summed up over batches, so that never all texts are rows at once.
+    alike, wanted = ridge * np.eye(to_map.shape[1]), np.zeros((to_map.shape[1], len(languages)))
+    for at in range(0, len(texts), TEXTS):
+        batch = slice(at, at + TEXTS)
+        mapped = presence(found[batch]) @ to_map
+        alike += mapped.T @ (weigh[batch] * mapped)
+        wanted += mapped.T @ (weigh[batch] * target[batch])
+    solved = np.linalg.solve(alike, wanted)
     return LanguageModel(classes, columns, (to_map @ solved).astype(np.float32), languages)
 
 
@@ -148,6 +167,6 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
             [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
             names=["lang_pred", "score"])
 
-    found = docs.withColumn("__found", predict(F.col(text)))
-    return found.withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}) \
-        .drop("__found")
+    spare = spare_name(docs)
+    found = docs.withColumn(spare, predict(F.col(text)))
+    return found.withColumns({n: F.col(spare)[n] for n in ("lang_pred", "score")}).drop(spare)

@@ -16,6 +16,8 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,10 @@ from pyspark.sql.functions import arrow_udf
 
 from brewlake.llm.boosting import Forest, fit
 
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-# A comment, an element whose content is never text of the page, or a tag.
-TAG = re.compile(rf"""<(?:!--.*?(?:-->|\Z)
-    |(script|style|title|textarea)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)
-    |(noscript|template|svg|iframe|select|button)\b{ATTRIBUTES}>.*?</\2\s*>
-    |(/?)([a-z][^\s/>]*)({ATTRIBUTES})>
-    |[!?/][^>]*>)""", re.S | re.I | re.X)
+# What can follow "<": a comment, an element whose content is never text of the page and that may lack its end,
+# one that must have its end, a tag, or a declaration.
+OPENING = re.compile(r"<(?:(!--)|(script|style|title|textarea)\b|(template|svg|iframe|select|button)\b|(/?)([a-z][^\s/><]*)|[!?/])", re.I)
+TAG_MARK = re.compile("[>\"']")
 ATTRIBUTE = re.compile(r"\b(class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Formulas and the text that media elements hold belong to the block around them.
@@ -63,6 +62,95 @@ MANY = 10
 MAIN_TOKENS = frozenset("article body content entry main post story text".split())
 
 
+class Markup:
+    """Finds tags and elements without text; the time grows with the page, however broken it is."""
+
+    def __init__(self, source: str):
+        self.source = source
+        self.last = {sign: source.rfind(sign) for sign in "\"'>"}
+        self.tag_ends: dict[int, int] = {}  # by place of a mark inside a tag
+        self.mark = (0, -1)  # where the search for the latest mark began, and the mark
+        self.unclosed: set[str] = set()
+
+    def _mark(self, at: int) -> int:
+        """The first bracket or quote from ``at`` on, or the end of the page."""
+        start, mark = self.mark
+        if not start <= at <= mark:
+            found = TAG_MARK.search(self.source, at)
+            self.mark = at, mark = at, found.start() if found else len(self.source)
+        return mark
+
+    def tag_end(self, at: int) -> int:
+        """The place after the bracket that closes a tag, quoted ones aside; -1 if there is none."""
+        mark, passed = self._mark(at), []
+        while mark not in self.tag_ends:
+            passed.append(mark)
+            sign = self.source[mark:mark + 1]
+            if sign == ">":
+                self.tag_ends[mark] = mark + 1
+            elif not sign or self.last[sign] == mark:
+                self.tag_ends[mark] = -1
+            else:
+                found = TAG_MARK.search(self.source, self.source.index(sign, mark + 1) + 1)
+                mark = found.start() if found else len(self.source)
+        end = self.tag_ends[mark]
+        self.tag_ends.update(dict.fromkeys(passed, end))
+        return end
+
+    def element_end(self, name: str, at: int) -> int:
+        """The place after the closing tag of ``name``; -1 if there is none."""
+        if name not in self.unclosed:
+            found = re.compile(rf"</{name}\s*>", re.I).search(self.source, at)
+            if found:
+                return found.end()
+            self.unclosed.add(name)
+        return -1
+
+    def __iter__(self) -> Iterator[tuple[int, int, str, str, str]]:
+        """(start, end, "/" of a closing tag, name, attributes); the name is empty for what is only skipped."""
+        at = 0
+        while m := OPENING.search(self.source, at):
+            comment, raw, whole, slash, name = m.groups()
+            start, at = m.start(), m.end()
+            if comment:
+                end = self.source.find("-->", at)
+                yield start, (at := end + 3 if end >= 0 else len(self.source)), "", "", ""
+                continue
+            if raw or whole or name:
+                tag_end = self.tag_end(at)
+            else:
+                tag_end = self.source.index(">", at) + 1 if at <= self.last[">"] else -1
+            if tag_end < 0:
+                continue
+            end = self.element_end((raw or whole).lower(), tag_end) if raw or whole else -1
+            if end >= 0 or raw:
+                yield start, (at := end if end >= 0 else len(self.source)), "", "", ""
+            else:
+                yield start, (at := tag_end), slash or "", name or whole or "", self.source[m.end():tag_end - 1]
+
+
+class OpenElements:
+    """The open nodes from the page down, and where those of each tag are."""
+
+    def __init__(self):
+        self.nodes, self.tags, self.places = [0], ["#page"], defaultdict(list)
+
+    def push(self, node: int, tag: str) -> None:
+        self.places[tag].append(len(self.nodes))
+        self.nodes.append(node)
+        self.tags.append(tag)
+
+    def lowest(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of these tags; 0 if none is open."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def end(self, place: int) -> None:
+        """Close the element at a place and all inside it."""
+        while len(self.nodes) > place:
+            self.nodes.pop()
+            self.places[self.tags.pop()].pop()
+
+
 class Page:
     """The block elements of a page in page order, and its blocks of text."""
 
@@ -70,62 +158,59 @@ class Page:
         self.tags, self.parents, self.tokens, self.parts = ["#page"], [-1], [frozenset()], [""]
         self.blocks: list[tuple[int, str]] = []  # node and text, white space joined
         self.links = [0]  # characters inside links, by node
-        stack, text, link, at = [0], [], False, 0
+        stack, text, link, at = OpenElements(), [], False, 0
 
         def flush() -> None:
             if text:
                 joined = " ".join("".join(text).split())
                 if joined:
-                    self.blocks.append((stack[-1], joined))
+                    self.blocks.append((stack.nodes[-1], joined))
                 text.clear()
 
-        for m in TAG.finditer(source):
-            if m.start() > at:
-                piece = html.unescape(source[at:m.start()])
+        for start, end, closing, name, attributes in Markup(source):
+            if start > at:
+                piece = html.unescape(source[at:start])
                 text.append(piece)
                 if link:
-                    self.links[stack[-1]] += len(piece)
-            at = m.end()
-            if not m[4]:
+                    self.links[stack.nodes[-1]] += len(piece)
+            at = end
+            if not name:
                 continue
-            tag = m[4].lower()
+            tag = name.lower()
             if tag in INLINE:
                 if tag == "a":
-                    link = not m[3]
-                elif tag == "br" or tag in APART and not m[3]:
+                    link = not closing
+                elif tag == "br" or tag in APART and not closing:
                     text.append(" ")
                 continue
             flush()
             link = False
             if tag in OUTER:
                 continue
-            if m[3]:
-                if any(self.tags[n] == tag for n in stack):
-                    while self.tags[stack.pop()] != tag:
-                        pass
+            if closing:
+                if place := stack.lowest([tag]):
+                    stack.end(place)
                 continue
             self._end_implied(stack, tag)
-            names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m[5])} if m[5] else {}
+            names = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
             self.tags.append(tag)
-            self.parents.append(stack[-1])
+            self.parents.append(stack.nodes[-1])
             self.parts.append(names.pop("data-part", ""))
             self.tokens.append(frozenset(t.lower() for v in names.values() for t in TOKEN.findall(v)))
             self.links.append(0)
             if tag not in VOID:
-                stack.append(len(self.tags) - 1)
+                stack.push(len(self.tags) - 1, tag)
         text.append(html.unescape(source[at:]))
         flush()
 
-    def _end_implied(self, stack: list[int], tag: str) -> None:
+    @staticmethod
+    def _end_implied(stack: OpenElements, tag: str) -> None:
         """End the open elements that an opening ``tag`` ends without a closing tag."""
-        if self.tags[stack[-1]] == "p":
-            stack.pop()
-        for depth in range(len(stack) - 1, 0, -1) if tag in ENDS else ():
-            if self.tags[stack[depth]] in SCOPES:
-                break
-            if self.tags[stack[depth]] in ENDS[tag]:
-                del stack[depth:]
-                break
+        if stack.tags[-1] == "p":
+            stack.end(len(stack.nodes) - 1)
+        place = stack.lowest(ENDS.get(tag, ()))
+        if place > stack.lowest(SCOPES):
+            stack.end(place)
 
     def features(self) -> np.ndarray:
         """One row per node."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -20,11 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from brewlake.llm.intervals import Intervals
+from brewlake.llm.tables import spare_name
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# An e-mail address is found from its sign: characters that may stand before it, and what follows.
+BEFORE_AT = string.ascii_letters + string.digits + "._%+-"
+AFTER_AT = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# No match can start inside a run of digits if none starts before it.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -48,9 +55,9 @@ SPELLED_HINT = re.compile(rf"[ -]{NUMBER}[ ,-]")
 LOOKALIKE = re.compile(r"[0-9]([OoIl]+)(?=[ .()-]?[0-9])")
 ZERO_OR_ONE = str.maketrans("OoIl", "0011")
 # A sign in brackets.
-SIGN = re.compile(r"\s*(?:\(\s*(at|dot)\s*\)|\[\s*(at|dot)\s*\]|\{\s*(at|dot)\s*\}|<\s*(at|dot)\s*>)\s*", re.I | re.A)
+SIGN = re.compile(r"(?:\(\s*(at|dot)\s*\)|\[\s*(at|dot)\s*\]|\{\s*(at|dot)\s*\}|<\s*(at|dot)\s*>)\s*", re.I | re.A)
 # An address in words: "name at host dot com", where at and dot may be signs already.
-WORDED = re.compile(r"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)"
+WORDED = re.compile(r"(?<![\w.%+-])(?<![A-Za-z0-9_%+-] dot )[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)"
                     r"[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot )[A-Za-z]{2,}\b", re.I | re.A)
 DOTTED = re.compile(r"\b[0-9]{1,3}(?:(?: dot |\.)[0-9]{1,3}){3}\b", re.I | re.A)
 
@@ -61,14 +68,27 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address, leftmost and not overlapping."""
+    free = 0  # no address can start before
+    at = text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(BEFORE_AT))
+        after = AFTER_AT.match(text, at + 1) if start < at else None
+        if after:
+            yield start, after.end()
+        free = after.end() if after else at + 1
+        at = text.find("@", free)
+
+
 def plain_spans(text: str) -> list[Span]:
     """Undisguised personal data, leftmost and not overlapping within a kind."""
     found = []
-    if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+    found += [(start, 0, end) for start, end in emails(text)]
     if DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(p) < 4 and int(p or "0") < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and luhn(digits):
@@ -127,6 +147,15 @@ def _spelled(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), "".join("+" if p == "plus" else DIGITS.get(p, p) for p in parts)
 
 
+def _signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Edits of signs in brackets, with the white space around them."""
+    free = 0
+    for m in SIGN.finditer(text):
+        start = free + len(text[free:m.start()].rstrip())
+        yield start, m.end(), "@" if (m[1] or m[2] or m[3] or m[4]).lower() == "at" else "."
+        free = m.end()
+
+
 def _inner(text: str, whole: re.Pattern) -> Iterator[tuple[int, int, str]]:
     """Edits of each " at " and " dot " inside the matches of ``whole``."""
     for m in whole.finditer(text):
@@ -147,8 +176,7 @@ def disguised_spans(text: str) -> list[Span]:
     copy.rewrite((m.start(), m.end(), "") for m in HIDDEN.finditer(copy.text))
     copy.rewrite((m.start(1), m.end(), m[1].translate(ZERO_OR_ONE)) for m in LOOKALIKE.finditer(copy.text))
     copy.rewrite(_spelled(copy.text))
-    copy.rewrite((m.start(), m.end(), "@" if (m[1] or m[2] or m[3] or m[4]).lower() == "at" else ".")
-                 for m in SIGN.finditer(copy.text))
+    copy.rewrite(_signs(copy.text))
     copy.rewrite(_inner(copy.text, WORDED))
     copy.rewrite(_inner(copy.text, DOTTED))
     found = []
@@ -167,8 +195,8 @@ def spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     plain = plain_spans(text)
-    more = [s for s in disguised_spans(text)
-            if not any(k == s[1] and a < s[2] and s[0] < b for a, k, b in plain)]
+    taken = [Intervals((a, b) for a, k, b in plain if k == kind) for kind in range(len(KINDS))]
+    more = [(a, k, b) for a, k, b in disguised_spans(text) if not taken[k].overlap(a, b)]
     return plain, sorted(plain + more)
 
 
@@ -206,8 +234,9 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             [*counts, digests, pa.array([listed(every) for _, every in found], pa.string())],
             names=[*names, "base_sha256", "spans"])
 
-    found = docs.withColumn("__found", scan(F.col(text)))
-    return found.withColumns({n: F.col(f"__found.{n}") for n in [*names, "base_sha256", "spans"]}).drop("__found")
+    spare = spare_name(docs)
+    found = docs.withColumn(spare, scan(F.col(text)))
+    return found.withColumns({n: F.col(spare)[n] for n in [*names, "base_sha256", "spans"]}).drop(spare)
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

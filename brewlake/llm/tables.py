@@ -14,6 +14,14 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.col(text))
 
 
+def spare_name(rows: DataFrame, name: str = "__found") -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def same_row(left: DataFrame, right: DataFrame, *keys: str) -> Column:
     """Join condition on equal keys, null keys being equal to each other."""
     condition = F.lit(True)

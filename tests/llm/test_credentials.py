@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+import time
 
 import pytest
 
@@ -79,3 +80,16 @@ def test_table(documents):
     assert full.spans == "assign:140000:140017" and full.n_assign == 1 and full.n_novel == 0
     assert null.spans == empty.spans == "" and null.component == "kept"
     assert credentials.find_secrets(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "token=abcdefgh12\n" * 60_000, "token" * 200_000, "token" + " " * 10**6, "secret " + made_up("letters", 10**6)],
+    ids=["lines", "words", "spaces", "one long string"])
+def test_time_grows_with_the_text_only(text):
+    started = time.monotonic()
+    credentials.spans(text)
+    assert time.monotonic() - started < 10
+
+
+def test_a_column_named_like_our_own_survives(documents):
+    assert credentials.find_secrets(documents([(1, "secret=abcdefghij")])).first()["__found"] == "kept"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -38,3 +40,14 @@ def test_scores_equal_the_kernel_expansion():
     for i, t in enumerate(texts):
         present, _ = model.rows(t)
         assert np.allclose(present @ model.weights / np.sqrt(present.sum()), kernel[i] @ dual, atol=1e-4)
+
+
+def test_scripts_are_told_apart_and_number_signs_are_no_letters():
+    """Texts of random characters of each script."""
+    rng = random.Random(3)
+    ranges = {"zh": [(0x4E00, 0x5E00)], "ja": [(0x3041, 0x3096), (0x30A1, 0x30F0), (0x4E00, 0x4F00)], "ko": [(0xAC00, 0xB400)]}
+    letters = {lang: [chr(c) for a, b in parts for c in range(a, b)] for lang, parts in ranges.items()}
+    labelled = [("".join(rng.choices(letters[lang], k=200)), lang) for lang in letters for _ in range(30)]
+    model = language.fit([t for t, _ in labelled], [lang for _, lang in labelled])
+    assert all(model.predict("".join(rng.choices(letters[lang], k=60)))[0] == lang for lang in letters for _ in range(10))
+    assert model.predict("½ ² 12") == ("und", 0.0)

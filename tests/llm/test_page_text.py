@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -66,3 +67,18 @@ def test_table(spark, scorer):
     assert [r.text for r in found[:3]] == ["", "", ""]
     assert found[3].text.count("\n") == 19999 and found[3].tags == "u"
     assert page_text.main_text(pages.limit(0), scorer).count() == 0
+
+
+@pytest.mark.parametrize("source", [
+    "<b " * 300_000, "<svg>" * 200_000, "<b \"'" * 200_000, "<!x" * 300_000, "<a" * 500_000, "<div>" * 100_000 + "</x>" * 100_000,
+    "<li><ul>" + "<div>" * 50_000 + "<li></li>" * 50_000], ids=["tags", "elements", "quotes", "declarations", "names", "closings", "lists"])
+def test_broken_pages_take_time_in_proportion(source):
+    started = time.monotonic()
+    page_text.Page(source)
+    assert time.monotonic() - started < 10
+
+
+def test_quotes_comments_and_elements_without_text():
+    page = page_text.Page("<p title='a > b'>One<!-- <p>no --> <svg><text>no</text></svg>two<script>if (a<b) '</p>'</script></p><noscript>three</noscript>"
+                "<svg>four<p>a < b</p><style>no")
+    assert [text for _, text in page.blocks] == ["One two", "three", "four", "a < b"]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+import time
 
 import pytest
 
@@ -43,3 +46,38 @@ def test_table_of_spans_and_masks(documents):
     assert masked.columns == docs.columns
     assert texts[0] == "é <EMAIL> and <IP> " + "word " * 50000 + "<PHONE>" and texts[1:] == [None, ""]
     assert pii.mask_personal_data(documents([])).count() == 0
+
+
+# The plain forms as patterns, to be matched from the left without overlap.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+CARD = re.compile(r"[0-9]([ -]?[0-9])+")
+PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+
+def test_plain_spans_equal_the_patterns_on_random_texts():
+    rng = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", "@", "b_", ".", "1", "22", "255", "-", " ", "+4", "4111111111111111"], k=rng.randint(1, 16)))
+        want = [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        want += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        for kind, pattern, least, most in ((2, CARD, 14, 19), (3, PHONE, 10, 15)):
+            for m in pattern.finditer(text):
+                digits = re.sub("[^0-9]", "", m[0])
+                if least <= len(digits) <= most and (kind == 3 or pii.luhn(digits)):
+                    want.append((m.start(), kind, m.end()))
+        assert pii.plain_spans(text) == sorted(want), text
+
+
+@pytest.mark.parametrize("text", [
+    "1" * 10**6, "a" * 10**6 + " @", "(at)" + " " * 10**6 + "x", " " * 10**6 + "(at)", "0" * 10**6 + "1.2.3.4", "a dot " * 160_000,
+    "a (at) b (dot) co, x@y.zz " * 40_000], ids=["digits", "letters", "spaces", "spaces before", "zeros", "dots", "many"])
+def test_time_grows_with_the_text_only(text):
+    started = time.monotonic()
+    pii.spans(text)
+    assert time.monotonic() - started < 10
+
+
+def test_a_column_named_like_our_own_survives(documents):
+    row = pii.find_personal_data(documents([(1, "0" * 5000 + "1.2.3.4")])).first()
+    assert row["__found"] == "kept" and row.n_ip == 1
