@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.plans.places import latest_snapshot, positioned
+from brewlake.plans.places import positioned
 from brewlake.session import fresh_dir
-from brewlake.sources.tables import stored
+from brewlake.sources.tables import latest_snapshot, stored
 
 PLACE = ["longitude", "latitude"]
 # A cell of the curve is a 65,536th of the longitudes wide, 0.6 km at most.

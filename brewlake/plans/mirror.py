@@ -9,11 +9,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.plans.places import latest_snapshot
 from brewlake.schemas import RECORD_FIELDS
 from brewlake.session import fresh_dir
 from brewlake.sources.api import PER_PAGE
-from brewlake.sources.tables import stored
+from brewlake.sources.tables import latest_snapshot, stored
 
 PAGE = "page bigint, records bigint, first_id string, last_id string, body string"
 

@@ -16,17 +16,12 @@ def positioned(rows: DataFrame) -> DataFrame:
     return placed.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = tables.bronze(spark, folder)
-    return tables.on_date(bronze, tables.latest_date(bronze))
-
-
 def nearest_breweries(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest others of every brewery, with their distance in metres.
 
     An id that the snapshot puts at several positions is left out.
     """
     at = F.struct("longitude", "latitude")
-    points = positioned(latest_snapshot(spark, folder)).groupBy("id").agg(F.min(at).alias("at"), F.max(at).alias("last")) \
+    points = positioned(tables.latest_snapshot(spark, folder)).groupBy("id").agg(F.min(at).alias("at"), F.max(at).alias("last")) \
         .where(F.col("at") == F.col("last")).select("id", "at.*")
     return nearest_neighbours(points, k=5)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.tokens import spelling
 from brewlake.operators.transforms import dedup_rows
-from brewlake.plans.places import latest_snapshot
 from brewlake.schemas import GOLD_KEYS
 from brewlake.session import fresh_dir
-from brewlake.sources.tables import stored
+from brewlake.sources.tables import latest_snapshot, stored
 
 
 @dataclass(frozen=True)

@@ -49,6 +49,12 @@ def on_date(df: DataFrame, day, column: str = "snapshot_date") -> DataFrame:
     return df.where(F.col(column) == F.lit(day)).drop(column)
 
 
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rows of the greatest snapshot date, without the date."""
+    rows = bronze(spark, folder)
+    return on_date(rows, latest_date(rows))
+
+
 def table_glob(folder: str, name: str) -> str:
     """A glob that matches exactly ``<folder>/<name>.parquet``.
 

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from brewlake.plans.map_store import MapStore, map_window
-from brewlake.plans.places import latest_snapshot, positioned
+from brewlake.plans.places import positioned
+from brewlake.sources.tables import latest_snapshot
 from tests.conftest import rows_of
 
 

@@ -9,9 +9,9 @@ import tempfile
 import pytest
 
 from brewlake.plans.mirror import json_pages, mirror_api_pages, write_page_files
-from brewlake.plans.places import latest_snapshot
 from brewlake.schemas import RECORD_FIELDS
 from brewlake.sources.page_source import PagedApi
+from brewlake.sources.tables import latest_snapshot
 from tests.conftest import rows_of
 
 

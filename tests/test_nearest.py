@@ -9,6 +9,7 @@ import pytest
 
 from brewlake.operators.nearest import nearest_neighbours
 from brewlake.plans.places import nearest_breweries, positioned
+from brewlake.sources.tables import latest_snapshot
 from tests.conftest import rows_of
 
 
@@ -43,7 +44,5 @@ def test_equals_brute_force(spark, seed, size):
 
 
 def test_breweries_of_a_snapshot(spark, sf01):
-    from brewlake.plans.places import latest_snapshot
-
     points = [tuple(r) for r in positioned(latest_snapshot(spark, sf01)).select("id", "longitude", "latitude").distinct().collect()]
     assert rows_of(nearest_breweries(spark, sf01)) == by_brute_force(points, 5)
