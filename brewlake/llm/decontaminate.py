@@ -3,10 +3,10 @@
 A window as long as a benchmark item is laid over a document wherever the two
 share a word shingle, aligned to where the shingle stands in the item; no
 other window of that length can resemble the item.  Windows and items get
-64-bit SimHash fingerprints.  An index over ``radius + 1`` bit blocks returns
-every item within ``radius`` bits of a window, and the exact weighted-shingle
-similarity (each shingle weighs as often as it occurs) decides.  Equal windows
-are compared once, however many documents hold them.
+64-bit SimHash fingerprints.  An index over the item and ``radius + 1`` bit
+blocks returns a window's item when it is within ``radius`` bits, and the exact
+weighted-shingle similarity (each shingle weighs as often as it occurs) decides.
+Equal windows are compared once with an item, however many documents hold them.
 """
 
 from __future__ import annotations
@@ -68,19 +68,19 @@ def _blocks(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def windows(docs: DataFrame, items: DataFrame, shingle: int) -> DataFrame:
-    """(doc_id, text_key, start, size, passage) of each window that shares a shingle with an item.
+    """(doc_id, text_key, start, size, item, passage) of each window that shares a shingle with an item.
 
-    ``items`` has (size, w): item words.  A document shorter than an item is
-    one window.
+    ``items`` has (item, size, w): the item's text, length and words.  A document
+    shorter than an item is one window.  ``item`` becomes a hash of the text.
     """
-    places = stored(items.select("size", F.posexplode(_hashes("w", shingle)).alias("offset", "h")).distinct(),
+    places = stored(items.select(F.xxhash64("item").alias("item"), "size", F.posexplode(_hashes("w", shingle)).alias("offset", "h")).distinct(),
                     "item-shingles")
     # The outer form keeps the planner from hashing once more to skip short texts.
     hashed = docs.select("doc_id", "text_key", "w", F.posexplode_outer(_hashes("w", shingle)).alias("at", "h"))
     blocks = -(-places.count() // BLOCK_SHINGLES) or 1
     start = F.greatest(F.least(F.col("at") - F.col("offset"), F.size("w") - F.col("size")), F.lit(0))
     found = [hashed.join(F.broadcast(places.where(F.pmod("h", F.lit(blocks)) == k)), "h").select(
-        "doc_id", "text_key", start.alias("start"), "size",
+        "doc_id", "text_key", start.alias("start"), "size", "item",
         F.array_join(F.slice("w", start + 1, F.col("size")), " ").alias("passage")) for k in range(blocks)]
     return reduce(DataFrame.union, found).distinct()
 
@@ -95,20 +95,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: f
     shorter than a shingle, match nothing.
     """
     items = benchmark.select(F.col(item_id).alias("item_id"), words(item_text).alias("w")) \
-        .where(F.size("w") >= shingle).withColumn("size", F.size("w"))
+        .where(F.size("w") >= shingle).withColumns({"size": F.size("w"), "item": F.array_join("w", " ")})
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("text_key"), words(text).alias("w"))
     laid = stored(windows(texts, items, shingle), "windows")
-    named = items.select("item_id", "size", F.array_join("w", " ").alias("item"))
+    named = items.select("item_id", "item")
 
     ours = stored(_shingled(laid.select("passage").distinct(), shingle), "window-shingles")
     theirs = _shingled(named.select(F.col("item").alias("passage")).distinct(), shingle)
-    index = _blocks(_fingerprints(theirs).join(
-        named.select(F.col("item").alias("passage"), "size").distinct(), "passage"), radius).select(
-        F.col("passage").alias("item"), "size", "block", F.col("total").alias("item_total"),
+    index = _blocks(_fingerprints(theirs), radius).select(
+        F.col("passage").alias("item"), F.xxhash64("passage").alias("item_key"), "block", F.col("total").alias("item_total"),
         F.col("fingerprint").alias("item_fingerprint"))
-    probes = _blocks(_fingerprints(ours).join(laid.select("passage", "size").distinct(), "passage"), radius)
+    # A window is only compared with the items that it shares a shingle with.
+    shared = laid.select("passage", F.col("item").alias("item_key")).distinct()
+    probes = _blocks(_fingerprints(ours).join(shared, "passage"), radius)
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(index, ["size", "block"]).select(
+    near = probes.join(index, ["item_key", "block"]).select(
         "passage", "item", "total", "item_total", distance.alias("distance")) \
         .where(F.col("distance") <= radius).distinct()
 
@@ -120,7 +121,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: f
         .withColumn("similarity", F.col("common") / (F.col("total") + F.col("item_total") - F.col("common"))) \
         .where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("near"), (-F.col("start")).alias("first"), "size"))
-    return laid.join(verified, "passage").join(named.drop("size"), "item") \
+    return laid.drop("item").distinct().join(verified, "passage").join(named, "item") \
         .groupBy("doc_id", "text_key", "item_id").agg(best.alias("b")).select(
         "doc_id", "text_key", "item_id", (-F.col("b.first")).alias("start"), F.col("b.size").alias("words"),
         (-F.col("b.near")).alias("distance"), F.col("b.similarity").alias("similarity"))

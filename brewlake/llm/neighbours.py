@@ -2,10 +2,13 @@
 
 Vectors get binary codes: signs after learned rotations that lose little when
 they round to signs.  Every slice of the table that a task reads becomes a
-segment with an index over each code's substrings.  Two codes within a Hamming
-radius agree almost wholly on at least one substring, so looking up the values
-near the query's substrings returns every code within the radius; those are
-ranked again by their original vectors.
+segment with an index: for each substring of the codes, the rows that have each
+value.  Two codes within a Hamming radius agree almost wholly on at least one
+substring, so the rows listed under the values near the query's substrings hold
+every code within the radius; those are ranked again by their original vectors.
+Clustered vectors need a small radius and few rows are looked at.  Where vectors
+lie all around, the radius is so wide that there are more values to look up than
+rows in the segment, and the codes are compared one by one.
 
 Rotations and radius are fitted to a bounded sample; every row is indexed and
 searched.  A query with too few codes in the radius is searched again with all.
@@ -15,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 
 from brewlake.sources.tables import stored
 
-SUBSTRINGS = 16  # of eight bits each
-BITS = 8 * SUBSTRINGS
+SUBSTRINGS = 8  # of 16 bits each
+BITS = 16 * SUBSTRINGS
 # Queries held in memory beside each pass over the table, and those compared at once.
 QUERY_BLOCK = 8192
 ROWS_AT_ONCE = 256
@@ -81,20 +84,52 @@ def fit(sample: np.ndarray, greatest: float, k: int = 20, recall: float = 0.97,
     return replace(made, radius=int(np.quantile(apart, recall)))
 
 
-def retrieve(queries: np.ndarray, codes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, row) pairs of all codes within the radius, found through their substrings."""
-    # With r = m * s + a, some substring differs in at most s bits among the
-    # first a + 1, or in at most s - 1 bits among the others.
-    least, more = divmod(radius, SUBSTRINGS)
-    apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
-    found = np.zeros((len(queries), len(codes)), bool)
-    for k in range(SUBSTRINGS):
-        looked_up = apart[queries[:, k]] <= least - (k > more)
-        found |= looked_up[:, codes[:, k]]
-    i, j = np.nonzero(found)
-    wide, narrow = queries.view(np.uint64), codes.view(np.uint64)
-    inside = sum(np.bitwise_count(wide[i, w] ^ narrow[j, w]).astype(np.int16) for w in range(wide.shape[1])) <= radius
-    return i[inside], j[inside]
+@cache
+def flips(most: int) -> np.ndarray:
+    """The 16-bit values with at most ``most`` ones: what turns a substring into its neighbours."""
+    values = np.arange(1 << 16, dtype=np.uint16)
+    return values[np.bitwise_count(values) <= most]
+
+
+class CodeIndex:
+    """Rows of a segment by the value of each substring of their codes."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        self.lists: list[tuple[np.ndarray, np.ndarray]] = []  # rows in order of value, and where each value starts
+
+    def _build(self) -> None:
+        for column in self.codes.view(np.uint16).T:
+            order = np.argsort(column, kind="stable")
+            counts = np.bincount(column, minlength=1 << 16)
+            self.lists.append((order, np.concatenate(([0], np.cumsum(counts)))))
+
+    def candidates(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, row) pairs that hold all codes within the radius, each pair once."""
+        # With r = m * s + a, some substring differs in at most s bits among the
+        # first a + 1, or in at most s - 1 bits among the others.
+        least, more = divmod(radius, SUBSTRINGS)
+        near = [flips(least - (k > more)) if least >= (k > more) else flips(0)[:0] for k in range(SUBSTRINGS)]
+        rows = len(self.codes)
+        if sum(map(len, near)) >= rows:
+            return tuple(x.ravel() for x in np.indices((len(queries), rows)))
+        if not self.lists:
+            self._build()
+        pairs = []
+        for values, flipped, (order, starts) in zip(queries.view(np.uint16).T, near, self.lists):
+            looked_up = (values[:, None] ^ flipped).astype(np.int64)
+            first, sizes = starts[looked_up].ravel(), (starts[looked_up + 1] - starts[looked_up]).ravel()
+            query = np.repeat(np.arange(len(queries)), len(flipped))
+            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            pairs.append(np.repeat(query, sizes) * rows + order[np.repeat(first, sizes) + within])
+        return np.divmod(np.unique(np.concatenate(pairs)), max(rows, 1))
+
+    def retrieve(self, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, row) pairs of all codes within the radius."""
+        i, j = self.candidates(queries, radius)
+        wide, narrow = queries.view(np.uint64), self.codes.view(np.uint64)
+        inside = sum(np.bitwise_count(wide[i, w] ^ narrow[j, w]).astype(np.int16) for w in range(wide.shape[1])) <= radius
+        return i[inside], j[inside]
 
 
 def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -115,9 +150,9 @@ def _search(table: DataFrame, ids: np.ndarray, vectors: np.ndarray, hashing: Has
         for batch in batches:
             own = batch.column(0).to_numpy()
             rows = batch.column(1).flatten().to_numpy().reshape(len(own), -1)
-            index = hashing.codes(rows)
+            index = CodeIndex(hashing.codes(rows))
             for at in range(0, len(ids), ROWS_AT_ONCE):
-                i, j = retrieve(codes[at:at + ROWS_AT_ONCE], index, hashing.radius)
+                i, j = index.retrieve(codes[at:at + ROWS_AT_ONCE], hashing.radius)
                 i += at
                 apart = ids[i] != own[j]
                 i, j = i[apart], j[apart]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 from brewlake.llm.decontaminate import drop_leaks, leaks
 
 
@@ -25,3 +28,30 @@ def test_leaks_are_found_and_clean_documents_stay(spark, documents, prose):
     assert sorted(r.doc_id for r in kept.collect()) == [13, 14, 15, 16, 17]
     assert drop_leaks(docs, benchmark.limit(0)).count() == docs.count()
     assert leaks(documents([]), benchmark).count() == 0
+
+
+def similarity(a, b):
+    """Weighted similarity of the five-word shingles of two word lists."""
+    a, b = (Counter(" ".join(w[i:i + 5]) for i in range(max(1, len(w) - 4))) for w in (a, b))
+    common = sum((a & b).values())
+    return common / (sum(a.values()) + sum(b.values()) - common)
+
+
+def test_equals_comparing_every_window(spark, documents, prose):
+    """Items that share passages, in documents with words changed, left out or put in."""
+    rng = random.Random(4)
+    shared = prose(50, 20).split()
+    items = [prose(k, 15 + 3 * k).split() + shared * (k % 2) for k in range(8)]
+    docs = []
+    for k in range(60):
+        words = list(rng.choice(items))
+        for _ in range(rng.randint(0, 2)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = ["new"] * rng.randint(0, 1)
+        docs.append(prose(100 + k, 30).split() + words + prose(200 + k, 30).split())
+    want = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
+            if max(similarity(doc[at:at + len(item)], item) for at in range(len(doc) - len(item) + 1)) >= 0.8}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = leaks(documents([(d, " ".join(w)) for d, w in enumerate(docs)]), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+    assert 20 < len(want) < 60

@@ -43,7 +43,20 @@ def test_substring_lookup_returns_every_code_in_the_radius():
     rng = np.random.default_rng(4)
     codes = rng.integers(0, 256, (400, 16), dtype=np.uint8)
     codes[1:] = codes[0] ^ np.packbits(rng.random((399, 128)) < rng.random((399, 1)) / 2, axis=1)
-    for radius in (0, 5, 16, 37, 128):
-        i, j = neighbours.retrieve(codes[:9], codes, radius)
+    index = neighbours.CodeIndex(codes)
+    for radius in (0, 5, 7, 8, 16, 37, 128):
+        i, j = index.retrieve(codes[:9], radius)
         near = np.bitwise_count(codes[:9, None] ^ codes[None]).sum(axis=2) <= radius
         assert np.array_equal(np.argwhere(near), np.column_stack([i, j]))
+
+
+def test_few_codes_are_touched_among_clustered_vectors():
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(50, 32))
+    vectors = np.repeat(centres, 200, axis=0) + 0.05 * rng.normal(size=(10_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    hashing = neighbours.fit(vectors[rng.choice(10_000, 4000, replace=False)], 1.0)
+    queries = vectors[::20]
+    index = neighbours.CodeIndex(hashing.codes(vectors))
+    touched, _ = index.candidates(hashing.codes(queries, query=True), hashing.radius)
+    assert len(touched) < 0.2 * len(queries) * len(vectors)
