@@ -142,19 +142,23 @@ def merge_single_contents(history: DataFrame, single: DataFrame, day) -> DataFra
     ranked = history.withColumn("_rank", F.row_number().over(latest))
     old = ranked.where(F.col("_rank") > 1).drop("_rank")
     head = ranked.where(F.col("_rank") == 1).drop("_rank")
-    joined = head.join(single.select("id", F.col("c").alias("new_c")), "id", "full_outer")
-    same = F.col("c") == F.col("new_c")
-    extended = joined.where(F.col("new_c").isNull() | same).select(
-        "id",
-        F.coalesce(F.col("valid_from"), F.lit(day)).alias("valid_from"),
-        F.when(F.col("new_c").isNotNull(), F.lit(day)).otherwise(F.col("valid_to")).alias("valid_to"),
-        F.coalesce(F.col("c"), F.col("new_c")).alias("c"),
-    )
-    changed = joined.where(F.col("new_c").isNotNull() & (F.col("c").isNull() | ~same))
-    kept_head = changed.where(F.col("c").isNotNull()).select("id", "valid_from", "valid_to", "c")
-    opened = changed.select("id", F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to"),
-                            F.col("new_c").alias("c"))
-    return old.unionByName(extended).unionByName(kept_head).unionByName(opened)
+    return old.unionByName(merge_newest_versions(head, single, day).drop("is_newest"))
+
+
+def merge_newest_versions(newest: DataFrame, single: DataFrame, day) -> DataFrame:
+    """Merge a newer day's (id, c) into the newest version of each id.
+
+    Returns the versions with ``is_newest``: false for those that a new version
+    has just followed, which no later day changes.
+    """
+    joined = newest.join(single.select("id", F.col("c").alias("new_c")), "id", "full_outer")
+    same = F.coalesce(F.col("c") == F.col("new_c"), F.lit(False))
+    follows = F.col("c").isNotNull() & F.col("new_c").isNotNull() & ~same
+    kept = F.when(F.col("c").isNotNull(), F.struct(
+        "valid_from", F.when(same, F.lit(day)).otherwise(F.col("valid_to")).alias("valid_to"), "c", (~follows).alias("is_newest")))
+    opened = F.when(F.col("c").isNull() | follows, F.struct(
+        F.lit(day).alias("valid_from"), F.lit(day).alias("valid_to"), F.col("new_c").alias("c"), F.lit(True).alias("is_newest")))
+    return joined.select("id", F.explode(F.array_compact(F.array(kept, opened))).alias("v")).select("id", "v.*")
 
 
 def latest_records(df: DataFrame, columns: list[str], order: list[str],

@@ -42,3 +42,16 @@ def test_days_merged_one_by_one_equal_all_at_once(spark, order):
     found = store.history()
     assert rows_of(found.drop("is_current")) == at_once(spark, corrected)
     assert found.where("is_current").count() == found.select("id").distinct().count() == 3
+
+
+def test_a_new_day_writes_open_versions_only_and_an_emptied_history_stays_empty(spark):
+    root = tempfile.mkdtemp(prefix="history-")
+    store = HistoryStore(spark, root)
+    for k in range(4):
+        store.merge(rows(spark, [("a", str(k)), ("b", "1")]), START + dt.timedelta(days=k))
+    assert store.history().count() == 5
+    written = spark.read.option("basePath", f"{root}/versions").parquet(f"{root}/versions").groupBy("run").count()
+    assert {tuple(r) for r in written.collect()} == {(0, 2), (1, 3), (2, 3), (3, 3)}
+    for k in range(4):
+        store.merge(rows(spark, [(None, "1")]), START + dt.timedelta(days=k))
+    assert store.history().count() == 0
