@@ -31,6 +31,8 @@ from brewlake.llm.boosting import Forest, fit
 # one that must have its end, a tag, or a declaration.
 OPENING = re.compile(r"<(?:(!--)|(script|style|title|textarea)\b|(template|svg|iframe|select|button)\b|(/?)([a-z][^\s/><]*)|[!?/])", re.I)
 TAG_MARK = re.compile("[>\"']")
+# The rest of a tag up to its closing bracket, quoted ones aside.
+TAG_REST = re.compile(r"""[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+>""")
 ATTRIBUTE = re.compile(r"\b(class|id|role|data-part)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Formulas and the text that media elements hold belong to the block around them.
@@ -71,6 +73,7 @@ class Markup:
         self.tag_ends: dict[int, int] = {}  # by place of a mark inside a tag
         self.mark = (0, -1)  # where the search for the latest mark began, and the mark
         self.unclosed: set[str] = set()
+        self.sound = True  # until a tag has no end
 
     def _mark(self, at: int) -> int:
         """The first bracket or quote from ``at`` on, or the end of the page."""
@@ -82,6 +85,11 @@ class Markup:
 
     def tag_end(self, at: int) -> int:
         """The place after the bracket that closes a tag, quoted ones aside; -1 if there is none."""
+        if self.sound:
+            if rest := TAG_REST.match(self.source, at):
+                return rest.end()
+            # That took a look at all that follows; from now on no stretch is looked at twice.
+            self.sound = False
         mark, passed = self._mark(at), []
         while mark not in self.tag_ends:
             passed.append(mark)
