@@ -62,16 +62,15 @@ class HistoryStore:
         last = self._read(self.runs_root, RUNS).agg(F.max(F.struct("run", "first_run")).alias("r")).first().r
         return (last.run, last.first_run) if last else (-1, 0)
 
-    def versions(self) -> DataFrame:
+    def _versions(self, run: int, first: int) -> DataFrame:
         """(is_newest, id, valid_from, valid_to, c) of every version."""
-        run, first = self._last_run()
         newest = F.col("is_newest") & (F.col("run") == run)
         return self._read(self.versions_root, VERSIONS).where(newest | (~F.col("is_newest") & F.col("run").between(first, run))).drop("run")
 
     def merge(self, rows: DataFrame, day) -> None:
         """Merge the records of one date, replacing what the store has of it."""
         run, first = self._last_run()
-        versions = self.versions()
+        versions = self._versions(run, first)
         stored_days = self._read(self.days_root, DAYS)
         newest = stored_days.agg(F.max(DATE)).first()[0]
         single = tables.stored(single_content_days(
@@ -94,7 +93,7 @@ class HistoryStore:
 
     def history(self) -> DataFrame:
         """One row per version; the last one of each id is current."""
-        return self.versions().select("id", "valid_from", "valid_to", F.col("is_newest").alias("is_current"), "c.*")
+        return self._versions(*self._last_run()).select("id", "valid_from", "valid_to", F.col("is_newest").alias("is_current"), "c.*")
 
 
 def history_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
