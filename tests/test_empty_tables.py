@@ -9,6 +9,8 @@ import pytest
 from brewlake.plans.catalog import jobs
 
 NAMES = sorted(jobs())
+# A mirror always ends with an empty page, also when no page comes before it.
+ROWS = {"mirror_api_pages": 1}
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def empty_folder(spark, sf01):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_on_empty_tables(spark, empty_folder, name):
-    assert jobs()[name](spark, empty_folder).count() == 0
+    assert jobs()[name](spark, empty_folder).count() == ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", NAMES)
