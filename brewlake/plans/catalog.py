@@ -7,15 +7,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.plans import (
-    history, history_store, impute, ingest, latest, ledger, map_store, matching, mirror, pages, places, profiles, repair,
-    retention, rules, runs, standardise, streams, trends,
+    completion, fates, history, history_store, impute, ingest, latest, ledger, map_store, matching, mirror, pages, places,
+    positions, profiles, repair, retention, rules, runs, standardise, streams, trends, versions,
 )
 from brewlake.sources import api
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [latest, ingest, history, history_store, pages, profiles, repair, runs, streams, trends, matching, impute,
-           places, standardise, mirror, ledger, retention, rules, map_store, api]
+           places, standardise, mirror, ledger, retention, rules, map_store, api,
+           fates, completion, versions, positions]
 
 
 def jobs() -> dict[str, Job]:

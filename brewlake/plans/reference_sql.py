@@ -610,3 +610,7 @@ QUALIFY d = max(d) OVER (PARTITION BY id)
 FEED_BODY_SIZE_TREND_SQL = PAGING_BASE_SQL + sql_text("feed_body_size_trend")
 
 RUN_AUDIT_SQL = PAGING_BASE_SQL + sql_text("run_audit")
+
+RECORD_FATES_SQL = PAGING_BASE_SQL + sql_text("record_fates")
+
+COMPLETE_FETCHED_DAYS_SQL = PAGING_BASE_SQL + sql_text("complete_fetched_days")
