@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewlake.session import fresh_dir
 from brewlake.sources.tables import PAGES_TABLE, table_glob
+from brewlake.streaming.feeds import FeedIngest
 from brewlake.streaming.health import current_health, run_health
 from brewlake.streaming.pages import run_ingest
 
@@ -35,3 +36,10 @@ def stream_page_health(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly request and failure counts per run date and feed from the stream."""
     root = fresh_dir(spark, "stream_page_health")
     return current_health(spark, run_health(spark, table_glob(folder, PAGES_TABLE), root))
+
+
+def stream_feed_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze records from the envelope stream, each body parsed once and each feed's end kept in state."""
+    state = FeedIngest(spark, fresh_dir(spark, "stream_feed_state"))
+    state.run(table_glob(folder, PAGES_TABLE))
+    return state.records()
