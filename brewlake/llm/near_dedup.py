@@ -150,6 +150,14 @@ def links(codes: DataFrame, radius: int = 4) -> DataFrame:
         .sortWithinPartitions("group").mapInArrow(compare, "a long, b long").distinct()
 
 
+def with_component(codes: DataFrame, radius: int) -> DataFrame:
+    """``codes``, one row per ``fingerprint``, with the ``component`` that links put it in."""
+    codes = stored(codes, "codes")
+    roots = connected(links(codes, radius)).select(F.col("node").alias("fingerprint"), "component")
+    return stored(codes.join(roots, "fingerprint", "left")
+                  .withColumn("component", F.coalesce("component", "fingerprint")), "components")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """(doc_id, text_key, fingerprint, component_id, component) of every document.
@@ -160,10 +168,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, doc_id:
     Repeated rows each keep their row; an empty table gives no rows.
     """
     marks = stored(fingerprints(docs, shingle, doc_id, text), "fingerprints")
-    codes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected(links(codes, radius)).select(F.col("node").alias("fingerprint"), "component")
-    rooted = stored(codes.join(roots, "fingerprint", "left")
-                    .withColumn("component", F.coalesce("component", "fingerprint")), "components")
+    rooted = with_component(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), radius)
     least = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(least, "component").select("fingerprint", "component_id", "component")
     return marks.join(named, "fingerprint").select(
@@ -175,21 +180,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4,
     """``docs`` with one document of each near-duplicate group, the one of the smallest id.
 
     Rows without an id come last in that order; among equal ids the smallest
-    text hash stays, once.
+    text hash stays, once.  Rows are only aggregated by fingerprint and group,
+    never joined on them, so a large group of copies burdens no single task.
     """
-    groups = stored(near_duplicates(docs, shingle, radius, doc_id, text), "near-duplicates")
-    first = groups.groupBy("component").agg(
-        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
-    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
-    # Rows that leave, and rows that stay but are repeated and so stay once.
-    leaves = stored(groups.groupBy("component", "doc_id", "text_key").count().join(first, "component")
-                    .where(~stays | (F.col("count") > 1))
-                    .select(F.col("doc_id").alias(ROW_ID), F.col("text_key").alias(ROW_KEY),
-                            stays.alias("stays")), "near-duplicate-rows")
+    rows = fingerprints(docs, shingle, doc_id, text).groupBy("fingerprint", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key", "copies")).alias("first")
+    firsts = with_component(rows.groupBy("fingerprint").agg(first), radius)
+    stays = stored(firsts.groupBy("component").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias(ROW_ID), F.col("first.text_key").alias(ROW_KEY), "first.copies"), "rows-that-stay")
     keyed = docs.withColumns({ROW_ID: F.col(doc_id), ROW_KEY: text_key(text)})
-    once = leaves.where("stays")
-    # The list of rows that leave grows with the table, so it is never broadcast.
-    single = keyed.join(leaves.hint("shuffle_merge"), same_row(keyed, leaves, ROW_ID, ROW_KEY), "left_anti")
-    repeated = keyed.join(once, same_row(keyed, once, ROW_ID, ROW_KEY), "left_semi") \
-        .dropDuplicates([ROW_ID, ROW_KEY])
-    return single.unionByName(repeated).drop(ROW_ID, ROW_KEY)
+    once, repeated = stays.where("copies = 1"), stays.where("copies > 1")
+    # The list of rows that stay grows with the table, so it is never broadcast.
+    single = keyed.join(once.hint("shuffle_merge"), same_row(keyed, once, ROW_ID, ROW_KEY), "left_semi")
+    merged = keyed.join(repeated, same_row(keyed, repeated, ROW_ID, ROW_KEY), "left_semi").dropDuplicates([ROW_ID, ROW_KEY])
+    return single.unionByName(merged).drop(ROW_ID, ROW_KEY)
