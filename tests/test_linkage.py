@@ -6,6 +6,7 @@ import math
 import random
 
 from brewlake.functions.tokens import plain_words_of
+from brewlake.operators import linkage
 from brewlake.operators.linkage import LEAST_ODDS, LEAST_SHARE, link_records
 from tests.conftest import rows_of
 
@@ -60,3 +61,27 @@ def test_chains_and_empty_lists(spark):
     assert rows_of(link_records(records, directory, FIELDS, "key")) in ([("a", "77")], [])
     assert link_records(records.limit(0), directory, FIELDS, "key").count() == 0
     assert link_records(records, directory.limit(0), FIELDS, "key").count() == 0
+
+
+def test_candidates_do_not_grow_with_common_words(spark, monkeypatch):
+    """Every word is in dozens of entries, but hardly two entries share several words."""
+    rng = random.Random(7)
+    rows = [(f"{i:04}", f"Name{rng.randrange(60)} Brewing", f"{rng.randrange(60)} Street{rng.randrange(60)}", f"Town{rng.randrange(60)}")
+            for i in range(3000)]
+    seen, search = [], linkage._candidates
+    monkeypatch.setattr(linkage, "_candidates", lambda *args: seen.append(search(*args)) or seen[-1])
+    schema = "name string, address string, city string"
+    found = link_records(spark.createDataFrame(rows, f"key string, {schema}"), spark.createDataFrame(rows, f"id string, {schema}"), FIELDS, "key")
+    matched = rows_of(found)
+    assert len(matched) > 2000 and all(key == entry for key, entry in matched)
+    assert seen[0].count() < 5 * len(rows)
+
+
+def test_long_texts_equal_scoring_every_pair(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(300)]
+    directory = [(f"id-{i:02}", " ".join(rng.sample(words, rng.choice([3, 60]))), f"{i % 20} Road", "Xville") for i in range(90)]
+    records = [(f"r-{i:02}", " ".join(row[1].split()[:50]), row[2], None) for i, row in enumerate(directory[:60])]
+    schema = ", ".join(f"{f} string" for f in FIELDS)
+    found = link_records(spark.createDataFrame(records, f"key string, {schema}"), spark.createDataFrame(directory, f"id string, {schema}"), FIELDS, "key")
+    assert rows_of(found) == by_brute_force(records, directory) != []
