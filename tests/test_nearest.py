@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from brewlake.operators import nearest
 from brewlake.operators.nearest import nearest_neighbours
 from brewlake.plans.places import nearest_breweries, positioned
 from brewlake.sources.tables import latest_snapshot
@@ -43,6 +44,20 @@ def test_equals_brute_force(spark, seed, size):
     assert rows_of(found) == by_brute_force(points, 5)
 
 
+def test_each_place_is_laid_into_few_cells(spark, monkeypatch):
+    """What is written grows with the points: one row per place, and no search by the cells of every level."""
+    rng = random.Random(6)
+    points = [(f"{i:04}", rng.gauss(10, 1), rng.gauss(50, 1)) for i in range(2000)]
+    kept, store = {}, nearest.stored
+    monkeypatch.setattr(nearest, "stored", lambda rows, name: kept.setdefault(name, store(rows, name)))
+    assert nearest_neighbours(spark.createDataFrame(points, "id string, longitude double, latitude double"), k=5).count() == 5 * len(points)
+    searches = kept["searches"]
+    assert searches.count() == len(points)
+    # Most searches reach little further than five others: a square degree holds hundreds of these points.
+    assert searches.approxQuantile("reach", [0.5], 0.0)[0] < 30_000
+    assert searches.select("level").distinct().count() < nearest.LEVELS
+
+
 def test_breweries_of_a_snapshot(spark, sf01):
     points = [tuple(r) for r in positioned(latest_snapshot(spark, sf01)).select("id", "longitude", "latitude").distinct().collect()]
     assert rows_of(nearest_breweries(spark, sf01)) == by_brute_force(points, 5)
